@@ -152,3 +152,14 @@ WHERE NOT (pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
   AND trip_distance BETWEEN 0 AND 200 AND dropoff_datetime >= pickup_datetime
   AND {sql.DURATION_SQL} BETWEEN 0 AND 600)
 """)
+
+
+def parquet_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver trips written as plain Parquet files to an export folder, then read back."""
+    path = Lake.of(spark).root + "/exports/silver_trips"
+    tables.refuse_overlap(path, raw_paths(input_dir))
+    tables.export_parquet(silver_plan(spark, input_dir), path)
+    return spark.read.schema(schemas.SILVER_TRIPS).parquet(path)
+
+
+PARQUET_EXPORT_SQL = SILVER_TRIPS_SQL
