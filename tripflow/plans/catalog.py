@@ -44,7 +44,7 @@ def sync_partitions(spark: SparkSession, table: str) -> None:
 
 def sync_registered(spark: SparkSession, name: str, database: str = GOLD_DATABASE) -> None:
     """Synchronise a Gold table's partitions if it is registered."""
-    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(name, database):
+    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"`{database}`.`{name}`"):
         sync_partitions(spark, f"`{database}`.`{name}`")
 
 
@@ -63,7 +63,7 @@ def list_tables(spark: SparkSession, database: str = GOLD_DATABASE) -> DataFrame
 def describe_table(spark: SparkSession, name: str, database: str = GOLD_DATABASE) -> DataFrame:
     """Each column of a registered table with its type name and whether it partitions the table."""
     rows = [(c.name, c.dataType, bool(c.isPartition))
-            for c in spark.catalog.listColumns(name, database)]
+            for c in spark.catalog.listColumns(f"`{database}`.`{name}`")]
     return spark.createDataFrame(rows, "col_name string, data_type string, is_partition boolean")
 
 

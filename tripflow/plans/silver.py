@@ -141,19 +141,19 @@ CONFORM_SQL = {
 UNION_SERVICES_SQL = sql.UNION_SERVICES_SQL
 SILVER_TRIPS_SQL = sql.with_silver("SELECT * FROM silver_trips")
 SILVER_REJECTS_SQL = sql.with_silver(f"""
-SELECT {_COMMON_COLS}, CASE
-    WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
-    WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance < 0
-         OR trip_distance > 200 THEN 'bad_distance'
-    WHEN dropoff_datetime < pickup_datetime THEN 'ends_before_start'
-    WHEN NOT ({sql.DURATION_SQL} BETWEEN 0 AND 600) THEN 'bad_duration' END AS reason
-FROM union_services
-WHERE NOT (pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
-  AND trip_distance BETWEEN 0 AND 200 AND dropoff_datetime >= pickup_datetime
-  AND {sql.DURATION_SQL} BETWEEN 0 AND 600)
+SELECT * FROM (
+  SELECT {_COMMON_COLS}, CASE
+      WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
+      WHEN trip_distance IS NULL OR isnan(trip_distance) OR trip_distance < 0
+           OR trip_distance > 200 THEN 'bad_distance'
+      WHEN dropoff_datetime < pickup_datetime THEN 'ends_before_start'
+      WHEN NOT ({sql.DURATION_SQL} BETWEEN 0 AND 600) THEN 'bad_duration' END AS reason
+  FROM union_services)
+WHERE reason IS NOT NULL
 """)
 
 
+
 def parquet_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver trips written as plain Parquet files to an export folder, then read back."""
     path = Lake.of(spark).root + "/exports/silver_trips"
