@@ -15,6 +15,7 @@ CASES = {
     "union_services": (silver.union_services_query, silver.UNION_SERVICES_SQL),
     "silver_trips": (silver.silver_trips, silver.SILVER_TRIPS_SQL),
     "silver_rejects": (silver.silver_rejects, silver.SILVER_REJECTS_SQL),
+    "silver_quality_report": (silver.silver_quality_report, silver.SILVER_QUALITY_REPORT_SQL),
     "parquet_export": (silver.parquet_export, silver.PARQUET_EXPORT_SQL),
     "daily_revenue_by_zone": (gold.daily_revenue_by_zone, gold.DAILY_REVENUE_BY_ZONE_SQL),
     "hourly_demand_by_zone": (gold.hourly_demand_by_zone, gold.HOURLY_DEMAND_BY_ZONE_SQL),
@@ -50,7 +51,7 @@ def test_small_tables(spark, sf_small, name):
     assert_matches_sql(query(spark, sf_small), duck(sf_small), sql)
 
 
-ODD_CASES = ["silver_trips", "silver_rejects", "daily_revenue_by_zone", "hourly_demand_by_zone",
+ODD_CASES = ["silver_trips", "silver_rejects", "silver_quality_report", "daily_revenue_by_zone", "hourly_demand_by_zone",
              "top_zones_by_revenue", "bronze_green", "bronze_fhv", "dedupe_by_key",
              "csv_rejected_rows", "drop_null_keys", "duplicate_trip_report", "fhv_base_activity",
              "tip_rate_by_payment_type", "late_trip_report", "revenue_rollup", "zone_net_flow"]

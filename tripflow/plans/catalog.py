@@ -42,10 +42,34 @@ def sync_partitions(spark: SparkSession, table: str) -> None:
     spark.catalog.refreshTable(table)
 
 
-def sync_registered(spark: SparkSession, name: str, database: str = GOLD_DATABASE) -> None:
-    """Synchronise a Gold table's partitions if it is registered."""
-    if spark.catalog.databaseExists(database) and spark.catalog.tableExists(f"`{database}`.`{name}`"):
-        sync_partitions(spark, f"`{database}`.`{name}`")
+def registered_location(spark: SparkSession, table: str) -> str | None:
+    """Storage location of a registered table, or None when it is not registered."""
+    if not spark.catalog.tableExists(table):
+        return None
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    row = details.first()
+    return row["data_type"] if row else None
+
+
+def sync_registered(spark: SparkSession, name: str, path: str,
+                    database: str = GOLD_DATABASE) -> None:
+    """Synchronise a Gold table's partitions if it is registered over ``path``."""
+    if not spark.catalog.databaseExists(database):
+        return
+    table = f"`{database}`.`{name}`"
+    location = registered_location(spark, table)
+    if location is not None and _same_location(location, path):
+        sync_partitions(spark, table)
+
+
+def _same_location(a: str, b: str) -> bool:
+    strip = lambda p: p.replace("file://", "").replace("file:", "").rstrip("/")
+    return strip(a) == strip(b)
+
+
+def list_databases(spark: SparkSession) -> DataFrame:
+    """Databases of the session catalog."""
+    return spark.sql("SHOW DATABASES")
 
 
 def read_registered(spark: SparkSession, name: str, database: str = GOLD_DATABASE) -> DataFrame:

@@ -30,7 +30,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
         table = GOLD_BUILDERS[name](silver).repartition(_write_tasks(spark),
                                                          *schemas.GOLD_PARTITIONS)
         tables.overwrite_table(table, path, schemas.GOLD_PARTITIONS)
-        sync_registered(spark, name)
+        sync_registered(spark, name, path)
 
 
 def _write_tasks(spark: SparkSession) -> int:

@@ -163,3 +163,33 @@ def parquet_export(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 PARQUET_EXPORT_SQL = SILVER_TRIPS_SQL
+
+
+SILVER_QUALITY_REPORT_SQL = f"""
+WITH conformed AS (
+  SELECT CAST(tpep_pickup_datetime AS TIMESTAMP) AS p, CAST(tpep_dropoff_datetime AS TIMESTAMP) AS d,
+         CAST(trip_distance AS DOUBLE) AS dist, 'yellow' AS service_type, source_file
+  FROM yellow_trips
+  UNION ALL
+  SELECT CAST(lpep_pickup_datetime AS TIMESTAMP), CAST(lpep_dropoff_datetime AS TIMESTAMP),
+         CAST(trip_distance AS DOUBLE), 'green', source_file FROM green_trips
+  UNION ALL
+  SELECT CAST(pickup_datetime AS TIMESTAMP), CAST(dropoff_datetime AS TIMESTAMP),
+         CAST(trip_miles AS DOUBLE), 'fhvhv', source_file FROM fhvhv_trips
+), reasons AS (
+  SELECT service_type, source_file, CASE
+      WHEN p IS NULL OR d IS NULL THEN 'missing_time'
+      WHEN dist IS NULL OR isnan(dist) OR dist < 0 OR dist > 200 THEN 'bad_distance'
+      WHEN d < p THEN 'ends_before_start'
+      WHEN NOT (date_diff('second', date_trunc('second', p), date_trunc('second', d)) / 60.0
+                BETWEEN 0 AND 600) THEN 'bad_duration' END AS reason
+  FROM conformed
+)
+SELECT service_type, source_file, CAST(count(*) AS BIGINT) AS rows_in,
+       CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS rows_kept,
+       CAST(count(*) FILTER (WHERE reason = 'missing_time') AS BIGINT) AS missing_time,
+       CAST(count(*) FILTER (WHERE reason = 'bad_distance') AS BIGINT) AS bad_distance,
+       CAST(count(*) FILTER (WHERE reason = 'ends_before_start') AS BIGINT) AS ends_before_start,
+       CAST(count(*) FILTER (WHERE reason = 'bad_duration') AS BIGINT) AS bad_duration
+FROM reasons GROUP BY service_type, source_file
+"""
