@@ -1,9 +1,11 @@
 """Bronze ingest: raw rows of each feed stored as they are, partitioned by file year and month.
 
 By default the months being loaded replace the same months already stored, so a rerun, or a
-rerun after a stop part-way, leaves each month exactly once. ``mode="append"`` adds the rows
-again instead, as a plain daily append would. Either way the incoming columns are compared with
-the stored table before anything is written.
+rerun after a stop part-way, leaves each month exactly once. Files whose name gives no month
+(re-sent files) share one partition; there the incoming files replace the stored rows of the same
+files and rows of other files stay. ``mode="append"`` adds the rows again instead, as a plain
+daily append would. Either way the incoming columns are compared with the stored table before
+anything is written.
 
 No shuffle is needed: the rows of one raw file are stored together, so each task writes the
 files of one month.
@@ -14,12 +16,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.feeds import SERVICES
 from tripflow.operators.bronze import tag_file_period
 from tripflow.plans.inputs import raw_feed
-from tripflow.session import Lake
+from tripflow.session import Lake, staging_path
 from tripflow.sources import tables
 from tripflow.sources.tables import SchemaMismatchError
 
@@ -32,10 +35,33 @@ def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace"
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     tagged = tag_file_period(raw)
     tables.check_columns(spark, tagged, path, schemas.PERIOD_COLUMNS)
-    if mode == "replace":
-        tables.replace_partitions(tagged, path, schemas.PERIOD_COLUMNS)
-    else:
+    if mode == "append":
         tables.append_partitions(tagged, path, schemas.PERIOD_COLUMNS)
+        return
+    # One row per file name without a month: a short list, however many rows they hold.
+    loose_files = [r[0] for r in tagged.where(F.col("year").isNull())
+                   .select("source_file").distinct().collect()]
+    if not loose_files:
+        tables.replace_partitions(tagged, path, schemas.PERIOD_COLUMNS)
+        return
+    tables.replace_partitions(tagged.where(F.col("year").isNotNull()), path,
+                              schemas.PERIOD_COLUMNS)
+    _merge_loose_files(spark, tagged.where(F.col("year").isNull()), path, loose_files)
+
+
+def _merge_loose_files(spark: SparkSession, incoming: DataFrame, path: str,
+                       files: list[str]) -> None:
+    """Replace the stored rows of ``files`` in the partition of files without a month."""
+    merged = incoming
+    if tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is not None:
+        stored = (tables.read_table(spark, path, incoming.schema)
+                  .where(F.col("year").isNull() & ~F.col("source_file").isin(files)))
+        merged = stored.unionByName(incoming)
+    # The partition being replaced is also read, so the merged rows are staged first.
+    staged = staging_path(spark, "bronze")
+    tables.overwrite_table(merged, staged)
+    tables.replace_partitions(spark.read.schema(incoming.schema).parquet(staged), path,
+                              schemas.PERIOD_COLUMNS)
 
 
 def read_bronze(spark: SparkSession, path: str, service: str) -> DataFrame:

@@ -7,16 +7,24 @@ point ends with every table as after one clean run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from functools import reduce
 
-from tripflow.feeds import SERVICES, SILVER_SERVICES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripflow import schemas
+from tripflow.feeds import PICKUP_COLUMN, SERVICES, SILVER_SERVICES
+from tripflow.functions import month_of_date
+from tripflow.operators.bronze import tag_file_period
 from tripflow.operators.gold import GOLD_BUILDERS
 from tripflow.plans.bronze import ingest, read_bronze
-from tripflow.plans.catalog import GOLD_DATABASE, read_registered, register_gold
-from tripflow.plans.gold import publish_gold
+from tripflow.plans.catalog import GOLD_DATABASE, read_registered, register_gold, sync_registered
+from tripflow.plans.gold import _write_tasks, publish_gold
 from tripflow.plans.inputs import raw_feed
-from tripflow.plans.silver import publish_silver, read_silver, silver_from_feeds
+from tripflow.plans.silver import publish_silver, read_silver, rebuild_months, silver_from_feeds
 from tripflow.session import Lake
+from tripflow.sources import tables
 
 STAGES = (tuple(f"bronze:{s}" for s in SERVICES) + ("silver",)
           + tuple(f"gold:{name}" for name in GOLD_BUILDERS) + ("register",))
@@ -55,3 +63,89 @@ def full_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Refresh every layer from the raw tables; return the daily Gold table by its name."""
     refresh(spark, raw_feeds(spark, input_dir), Lake.of(spark))
     return read_registered(spark, "daily_revenue_by_zone")
+
+
+# ---- loading new arrivals ------------------------------------------------------------------
+
+def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
+    year, mon = int(month[:4]), int(month[5:7])
+    start = dt.datetime(year, mon, 1)
+    end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1)
+    return start, end
+
+
+def in_months(ts: Column, months) -> Column:
+    """``ts`` falls in one of the months; plain range predicates, so Parquet row groups whose
+    pickup statistics lie outside every month are skipped."""
+    ranges = [(ts >= F.lit(a).cast("timestamp_ntz")) & (ts < F.lit(b).cast("timestamp_ntz"))
+              for a, b in map(_month_bounds, months)]
+    return reduce(lambda x, y: x | y, ranges) if ranges else F.lit(False)
+
+
+def touched_months(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake) -> list[str]:
+    """Pickup months ('yyyy-MM') of the incoming rows and of the stored Bronze rows they replace.
+
+    The answer has one row per month, so it is collected; the rows themselves never leave the
+    executors.
+    """
+    frames = []
+    for service in SILVER_SERVICES:
+        if service not in raw:
+            continue
+        pickup = PICKUP_COLUMN[service]
+        incoming = tag_file_period(raw[service])
+        frames.append(incoming.select(F.date_format(pickup, "yyyy-MM").alias("m")))
+        path = lake.bronze(service)
+        if tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is None:
+            continue
+        periods = incoming.select("year", "month").distinct()
+        stored = read_bronze(spark, path, service)
+        replaced = stored.join(periods, [stored["year"].eqNullSafe(periods["year"])
+                                         & stored["month"].eqNullSafe(periods["month"])],
+                               "left_semi")
+        loose = incoming.where(F.col("year").isNull()).select("source_file").distinct()
+        replaced = replaced.where(F.col("year").isNotNull()).unionByName(
+            stored.where(F.col("year").isNull()).join(loose, "source_file", "left_semi"))
+        frames.append(replaced.select(F.date_format(pickup, "yyyy-MM").alias("m")))
+    if not frames:
+        return []
+    months = reduce(lambda a, b: a.union(b), frames).where(F.col("m").isNotNull()).distinct()
+    return sorted(r.m for r in months.collect())
+
+
+def refresh_arrivals(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake,
+                     database: str | None = GOLD_DATABASE) -> list[str]:
+    """Load newly arrived raw files and rebuild only the pickup months they touch.
+
+    Bronze takes the new files as in a full refresh. Silver rows of the touched months are
+    recomputed from all of Bronze, reading only row groups whose pickups can fall in those
+    months, and replace those partitions; the Gold partitions of the same months are recomputed
+    from them. A stored partition that the new rows no longer cover cannot be emptied by a
+    partition-wise overwrite, so then Silver and Gold are rebuilt whole. Returns the months.
+    """
+    months = touched_months(spark, raw, lake)
+    for service in SERVICES:
+        if service in raw:
+            ingest(spark, raw[service], lake.bronze(service))
+    bronze = {s: read_bronze(spark, lake.bronze(s), s) for s in SILVER_SERVICES}
+    bronze_paths = [lake.bronze(s) for s in SILVER_SERVICES]
+    whole = tables.stored_schema(spark, lake.silver(), schemas.SILVER_PARTITIONS) is None
+    if not whole and months:
+        recent = {s: df.where(in_months(F.col(PICKUP_COLUMN[s]), months)) for s, df in bronze.items()}
+        try:
+            rebuild_months(spark, silver_from_feeds(recent), lake.silver(), months)
+        except ValueError:
+            whole = True
+    if whole:
+        publish_silver(spark, silver_from_feeds(bronze), lake.silver(), bronze_paths)
+        publish_gold(spark, read_silver(spark, lake.silver()), lake, inputs=[lake.silver()])
+    elif months:
+        chosen = read_silver(spark, lake.silver()).where(
+            month_of_date(F.col("pickup_date")).isin(months))
+        for name, build in GOLD_BUILDERS.items():
+            table = build(chosen).repartition(_write_tasks(spark), *schemas.GOLD_PARTITIONS)
+            tables.replace_partitions(table, lake.gold(name), schemas.GOLD_PARTITIONS)
+            sync_registered(spark, name, lake.gold(name))
+    if database is not None:
+        register_gold(spark, lake, database)
+    return months

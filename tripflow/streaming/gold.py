@@ -6,9 +6,9 @@ in its own date and hour; the state grows with the number of keys (dates x zones
 not with the number of trips.
 
 Each batch's changed keys are upserted into the stored table partition by partition: the
-affected partitions are rebuilt from their stored rows and the new values, first into a staging
-folder, then swapped in with a partition-wise overwrite. Replaying a batch after a failure
-writes the same values again, so the table ends the same.
+affected partitions are rebuilt from their stored rows and the new values, first into a new
+staging folder under the checkpoint folder, then swapped in with a partition-wise overwrite.
+Replaying a batch after a failure writes the same values again, so the table ends the same.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
 from tripflow.operators.gold import GOLD_BUILDERS
+from tripflow.session import staging_path
 from tripflow.sources import tables
 from tripflow.streaming.sources import silver_stream
 
@@ -32,7 +33,7 @@ GOLD_KEYS = {
 
 
 def upsert_partitions(spark: SparkSession, changed: DataFrame, path: str, schema: T.StructType,
-                      keys: Sequence[str], partition_cols: Sequence[str], staging: str) -> None:
+                      keys: Sequence[str], partition_cols: Sequence[str]) -> None:
     """Replace the rows of ``changed``'s keys in the table at ``path``; other rows stay."""
     changed = changed.select(*schema.fieldNames())
     touched = [tuple(r) for r in changed.select(*partition_cols).distinct().collect()]
@@ -49,6 +50,7 @@ def upsert_partitions(spark: SparkSession, changed: DataFrame, path: str, schema
     kept = stored.where(in_touched).join(changed.select(*keys), on=[
         stored[k].eqNullSafe(changed[k]) for k in keys], how="left_anti")
     merged = kept.unionByName(changed)
+    staging = staging_path(spark, "upsert")
     tables.overwrite_table(merged.repartition(*partition_cols), staging, partition_cols)
     tables.replace_partitions(tables.read_table(spark, staging, schema)
                               .repartition(*partition_cols), path, partition_cols)
@@ -62,13 +64,12 @@ def start_gold_stream(spark: SparkSession, name: str, raw_folders: dict[str, str
     schema = schemas.GOLD_SCHEMAS[name]
     keys = GOLD_KEYS[name]
     aggregated = GOLD_BUILDERS[name](silver_stream(spark, raw_folders, max_files_per_trigger))
-    staging = path.rstrip("/") + "_staging"
     # Start from an empty stored table so the first batch has something to merge into.
     if tables.stored_schema(spark, path, schemas.GOLD_PARTITIONS) is None:
         tables.overwrite_table(spark.createDataFrame([], schema), path, schemas.GOLD_PARTITIONS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, path, schema, keys, schemas.GOLD_PARTITIONS, staging)
+        upsert_partitions(spark, batch, path, schema, keys, schemas.GOLD_PARTITIONS)
 
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))
