@@ -41,7 +41,8 @@ for _name in ("od_matrix_monthly", "top_zones_per_day", "rolling_7day_zone_reven
               "revenue_day_over_day", "speed_by_hour", "fhvhv_wait_times", "fhvhv_license_share",
               "fhvhv_driver_pay_share", "shared_ride_match_rate", "fhv_base_activity",
               "tip_rate_by_payment_type", "fhvhv_zero_total_audit", "late_trip_report",
-              "duplicate_trip_report", "layer_reconciliation"):
+              "duplicate_trip_report", "layer_reconciliation", "accessible_ride_match_rate",
+              "recorded_time_gap"):
     CASES[_name] = (getattr(analytics, _name), getattr(analytics, _name.upper() + "_SQL"))
 
 

@@ -53,6 +53,33 @@ def shared_ride_match_rate(fhvhv: DataFrame) -> DataFrame:
                                              F.col("shared_matches") / F.col("shared_requests"))))
 
 
+def accessible_ride_match_rate(fhvhv: DataFrame) -> DataFrame:
+    """Daily wheelchair-accessible vehicle requests per licence, how many got such a vehicle, and
+    the rate (NULL without requests). Flags compare exactly; blank counts as not 'Y'."""
+    requested = F.col("wav_request_flag") == "Y"
+    matched = requested & (F.col("wav_match_flag") == "Y")
+    return (fhvhv.groupBy(F.date_format("pickup_datetime", "yyyy-MM-dd").alias("pickup_date"),
+                          "hvfhs_license_num")
+            .agg(F.count(F.when(requested, 1)).alias("wav_requests"),
+                 F.count(F.when(matched, 1)).alias("wav_matches"))
+            .withColumn("match_rate", F.when(F.col("wav_requests") > 0,
+                                             F.col("wav_matches") / F.col("wav_requests"))))
+
+
+def recorded_time_gap(fhvhv: DataFrame, tolerance_seconds: int = 60) -> DataFrame:
+    """How far the app-recorded trip time strays from the pickup and drop-off timestamps, per
+    licence and pickup month, over rides with both timestamps."""
+    timed = fhvhv.where(F.col("dropoff_datetime").isNotNull())
+    gap = F.abs(F.col("trip_time")
+                - F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropoff_datetime")))
+    return (timed.groupBy("hvfhs_license_num",
+                          F.date_format("pickup_datetime", "yyyy-MM").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.avg(gap).alias("avg_gap_seconds"),
+                 F.max(gap).alias("max_gap_seconds"),
+                 F.count(F.when(gap > tolerance_seconds, 1)).alias("trips_off_by_more")))
+
+
 def fhv_base_activity(fhv: DataFrame) -> DataFrame:
     """Monthly trips per dispatching base, with how many carry a pickup zone and drop-off time.
 

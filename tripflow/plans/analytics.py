@@ -66,6 +66,14 @@ def shared_ride_match_rate(spark: SparkSession, input_dir: str) -> DataFrame:
     return services.shared_ride_match_rate(raw_feed(spark, input_dir, "fhvhv"))
 
 
+def accessible_ride_match_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    return services.accessible_ride_match_rate(raw_feed(spark, input_dir, "fhvhv"))
+
+
+def recorded_time_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+    return services.recorded_time_gap(raw_feed(spark, input_dir, "fhvhv"))
+
+
 def fhv_base_activity(spark: SparkSession, input_dir: str) -> DataFrame:
     return services.fhv_base_activity(raw_feed(spark, input_dir, "fhv"))
 
@@ -211,6 +219,24 @@ FROM (SELECT strftime(pickup_datetime, '%Y-%m-%d') AS pickup_date,
                   AS BIGINT) AS shared_matches
       FROM fhvhv_trips GROUP BY ALL)
 """
+ACCESSIBLE_RIDE_MATCH_RATE_SQL = """
+SELECT pickup_date, hvfhs_license_num, wav_requests, wav_matches,
+       CASE WHEN wav_requests > 0 THEN wav_matches / wav_requests END AS match_rate
+FROM (SELECT strftime(pickup_datetime, '%Y-%m-%d') AS pickup_date, hvfhs_license_num,
+             CAST(count(*) FILTER (WHERE wav_request_flag = 'Y') AS BIGINT) AS wav_requests,
+             CAST(count(*) FILTER (WHERE wav_request_flag = 'Y' AND wav_match_flag = 'Y')
+                  AS BIGINT) AS wav_matches
+      FROM fhvhv_trips GROUP BY ALL)
+"""
+RECORDED_TIME_GAP_SQL = """
+SELECT hvfhs_license_num, strftime(pickup_datetime, '%Y-%m') AS pickup_month,
+       CAST(count(*) AS BIGINT) AS trips, avg(gap) AS avg_gap_seconds,
+       CAST(max(gap) AS BIGINT) AS max_gap_seconds,
+       CAST(count(*) FILTER (WHERE gap > 60) AS BIGINT) AS trips_off_by_more
+FROM (SELECT *, abs(trip_time - date_diff('second', pickup_datetime, dropoff_datetime)) AS gap
+      FROM fhvhv_trips WHERE dropoff_datetime IS NOT NULL)
+GROUP BY ALL
+"""
 FHV_BASE_ACTIVITY_SQL = f"""
 SELECT upper(trim(dispatching_base_num, ' ')) AS base_num,
        NULLIF(regexp_extract(source_file, {_PERIOD}, 1), '') AS year,

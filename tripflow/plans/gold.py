@@ -27,13 +27,13 @@ def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
     for name in names:
         path = lake.gold(name)
         tables.refuse_overlap(path, inputs)
-        table = GOLD_BUILDERS[name](silver).repartition(_write_tasks(spark),
+        table = GOLD_BUILDERS[name](silver).repartition(write_tasks(spark),
                                                          *schemas.GOLD_PARTITIONS)
         tables.overwrite_table(table, path, schemas.GOLD_PARTITIONS)
         sync_registered(spark, name, path)
 
 
-def _write_tasks(spark: SparkSession) -> int:
+def write_tasks(spark: SparkSession) -> int:
     # A fixed count keeps the write spread over many tasks even when the aggregate is small;
     # hashing on the partition columns still sends each Gold partition to a single task.
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

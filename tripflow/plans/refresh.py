@@ -20,7 +20,7 @@ from tripflow.operators.bronze import tag_file_period
 from tripflow.operators.gold import GOLD_BUILDERS
 from tripflow.plans.bronze import ingest, read_bronze
 from tripflow.plans.catalog import GOLD_DATABASE, read_registered, register_gold, sync_registered
-from tripflow.plans.gold import _write_tasks, publish_gold
+from tripflow.plans.gold import write_tasks, publish_gold
 from tripflow.plans.inputs import raw_feed
 from tripflow.plans.silver import publish_silver, read_silver, rebuild_months, silver_from_feeds
 from tripflow.session import Lake
@@ -143,7 +143,7 @@ def refresh_arrivals(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake,
         chosen = read_silver(spark, lake.silver()).where(
             month_of_date(F.col("pickup_date")).isin(months))
         for name, build in GOLD_BUILDERS.items():
-            table = build(chosen).repartition(_write_tasks(spark), *schemas.GOLD_PARTITIONS)
+            table = build(chosen).repartition(write_tasks(spark), *schemas.GOLD_PARTITIONS)
             tables.replace_partitions(table, lake.gold(name), schemas.GOLD_PARTITIONS)
             sync_registered(spark, name, lake.gold(name))
     if database is not None:
