@@ -1,4 +1,4 @@
-"""Small raw feeds built row by row for tests."""
+"""Small raw feeds built row by row for tests; every trip they hold is made up for the tests."""
 
 from __future__ import annotations
 

@@ -12,6 +12,7 @@ from tripflow.operators import gold, reports
 from tripflow.operators.cleaning import rejected_trips
 from tripflow.plans.silver import silver_from_feeds
 
+# Made-up trips for the test, one per rule and bound.
 # id, service, pickup, dropoff, pu_zone, miles, fare, tip, total, congestion,
 # kept, expected seconds, expected total
 EDGE_ROWS = [

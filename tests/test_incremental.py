@@ -12,6 +12,7 @@ from tripflow.plans.refresh import refresh_arrivals, touched_months
 from tripflow.plans.silver import read_silver, silver_from_feeds
 
 
+# The trips below are made up for the test.
 def _yellow(spark, rows):
     return raw_frame(spark, "yellow", [
         {"tpep_pickup_datetime": ts(p), "tpep_dropoff_datetime": ts(p.replace(":00:", ":15:")),

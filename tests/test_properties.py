@@ -14,6 +14,7 @@ from tripflow.operators import gold, reports
 from tripflow.operators.cleaning import clean_trips
 from tripflow.plans.silver import silver_from_feeds
 
+# Trips are generated, made up for the test.
 BASE = dt.datetime(2024, 6, 1)
 
 trip = st.fixed_dictionaries({

@@ -14,6 +14,7 @@ from tripflow.sources import tables
 from tripflow.sources.tables import OverlappingPathError, SchemaMismatchError
 
 
+# The trips below are made up for the test.
 def _yellow(spark, files_and_pickups):
     return raw_frame(spark, "yellow", [
         {"tpep_pickup_datetime": ts(p), "tpep_dropoff_datetime": ts(p), "PULocationID": 1,

@@ -17,6 +17,7 @@ from tripflow.streaming.gold import start_gold_stream
 from tripflow.streaming.layers import start_bronze_stream, start_silver_stream
 
 
+# The trips below are made up for the test.
 def _trips(spark, source_file, pickups):
     return raw_frame(spark, "yellow", [
         {"tpep_pickup_datetime": ts(p), "tpep_dropoff_datetime": ts(p.replace(":00:", ":20:")),
