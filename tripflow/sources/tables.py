@@ -3,6 +3,9 @@
 Parquet has no transaction log, so the writers add the checks a table format would give:
 the incoming columns are compared with the stored ones before anything is written, a target that
 overlaps the input is refused, and tables are always read with their declared schema.
+
+Every reader and writer takes ``fmt``, Parquet by default; a table format whose connector is on
+the classpath (such as Delta) can be named instead.
 """
 
 from __future__ import annotations
@@ -23,16 +26,17 @@ class OverlappingPathError(ValueError):
     """A write target overlaps one of the inputs of the same job."""
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType,
+               fmt: str = "parquet") -> DataFrame:
     """A stored table with its declared schema; partition values keep their declared types."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def stored_schema(spark: SparkSession, path: str,
-                  partition_cols: Sequence[str] = ()) -> T.StructType | None:
+def stored_schema(spark: SparkSession, path: str, partition_cols: Sequence[str] = (),
+                  fmt: str = "parquet") -> T.StructType | None:
     """Data columns of the table stored at ``path``, or None when nothing is stored yet."""
     try:
-        schema = spark.read.parquet(path).schema
+        schema = spark.read.format(fmt).load(path).schema
     except AnalysisException:
         return None
     skip = {c.lower() for c in partition_cols}
@@ -56,9 +60,9 @@ def column_differences(incoming: T.StructType, stored: T.StructType) -> list[str
 
 
 def check_columns(spark: SparkSession, df: DataFrame, path: str,
-                  partition_cols: Sequence[str] = ()) -> None:
+                  partition_cols: Sequence[str] = (), fmt: str = "parquet") -> None:
     """Raise SchemaMismatchError when ``df`` does not fit the table stored at ``path``."""
-    stored = stored_schema(spark, path, partition_cols)
+    stored = stored_schema(spark, path, partition_cols, fmt)
     if stored is None:
         return
     skip = {c.lower() for c in partition_cols}
@@ -85,24 +89,27 @@ def refuse_overlap(target: str, inputs: Iterable[str]) -> None:
             raise OverlappingPathError(f"target {target} overlaps input {source}")
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
+                       fmt: str = "parquet") -> None:
     """Replace the partitions present in ``df``; every other stored partition stays."""
-    (df.write.mode("overwrite")
+    (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
-     .parquet(path))
+     .save(path))
 
 
-def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
-    df.write.mode("append").partitionBy(*partition_cols).parquet(path)
+def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
+                      fmt: str = "parquet") -> None:
+    df.write.format(fmt).mode("append").partitionBy(*partition_cols).save(path)
 
 
-def overwrite_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
+def overwrite_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
+                    fmt: str = "parquet") -> None:
     """Replace the whole table, dropping partitions the new data does not have."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    writer.parquet(path)
+    writer.save(path)
 
 
 def balanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
