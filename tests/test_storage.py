@@ -132,3 +132,18 @@ def test_registration_twice_then_new_dates_visible(spark, lake):
                  for r in catalog.describe_table(spark, "daily_revenue_by_zone", db).collect()}
     assert described["pickup_date"] == ("string", True)
     assert described["trips"] == ("bigint", False)
+
+
+def test_months_with_different_integer_widths_read_together(spark, tmp_path):
+    from tripflow.sources.raw import read_raw_folder
+    folder = tmp_path / "yellow"
+    june = _yellow(spark, [("yellow_tripdata_2024-06.parquet", "2024-06-02 10:00:00")])
+    july = _yellow(spark, [("yellow_tripdata_2024-07.parquet", "2024-07-02 10:00:00")]) \
+        .withColumn("PULocationID", F.col("PULocationID").cast("bigint"))
+    june.coalesce(1).write.parquet(str(folder / "june"))
+    july.coalesce(1).write.parquet(str(folder / "july"))
+    wide = schemas.widen_integers(schemas.YELLOW_RAW)
+    rows = (read_raw_folder(spark, str(folder / "*"), wide)
+            .select("source_file", "PULocationID").collect())
+    assert sorted((r.source_file, r.PULocationID) for r in rows) == [
+        ("yellow_tripdata_2024-06.parquet", 1), ("yellow_tripdata_2024-07.parquet", 1)]

@@ -95,3 +95,13 @@ GOLD_SCHEMAS = {
 KEYED_CSV_TEXT = _struct([
     ("CustomerID", _STR), ("Name", _STR), ("Amount", _STR), ("OrderDate", _STR),
 ])
+
+
+def widen_integers(schema: T.StructType) -> T.StructType:
+    """The schema with every int column read as bigint.
+
+    Monthly files of one feed may store the same column as int in one month and bigint in
+    another; Parquet int32 values read through a bigint column, so one scan reads them all.
+    """
+    return T.StructType([T.StructField(f.name, _LONG if isinstance(f.dataType, T.IntegerType)
+                                       else f.dataType, f.nullable) for f in schema.fields])
