@@ -12,7 +12,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql import types as T
 
 from tripflow import schemas
@@ -87,6 +86,13 @@ def _raw_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     return {s: raw_feed(spark, input_dir, s) for s in SILVER_SERVICES}
 
 
+_REJECTS_SCHEMA = T.StructType(list(schemas.COMMON_TRIPS.fields)
+                               + [T.StructField("reason", T.StringType())])
+_QUALITY_SCHEMA = T.StructType(
+    [T.StructField(n, T.StringType()) for n in ("service_type", "source_file")]
+    + [T.StructField(n, T.LongType()) for n in ("rows_in", "rows_kept", *REJECT_REASONS)])
+
+
 # ---- queries -------------------------------------------------------------------------------
 
 def conform_yellow(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -123,15 +129,20 @@ def silver_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def silver_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cleaning report per service and raw file, stored beside the Silver table."""
-    path = Lake.of(spark).root + "/silver/quality_report"
+    path = Lake.of(spark).beside_silver("quality_report")
     tables.overwrite_table(quality_report(_raw_feeds(spark, input_dir)), path)
     return tables.read_table(spark, path, _QUALITY_SCHEMA)
 
 
-_REJECTS_SCHEMA = T.StructType(list(schemas.COMMON_TRIPS.fields) + [T.StructField("reason", T.StringType())])
-_QUALITY_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ("service_type", "source_file")]
-    + [T.StructField(n, T.LongType()) for n in ("rows_in", "rows_kept", *REJECT_REASONS)])
+def parquet_export(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Silver trips written as plain Parquet files to an export folder, then read back."""
+    path = Lake.of(spark).export("silver_trips")
+    tables.refuse_overlap(path, raw_paths(input_dir))
+    tables.export_parquet(silver_plan(spark, input_dir), path)
+    return spark.read.schema(schemas.SILVER_TRIPS).parquet(path)
+
+
+# ---- reference SQL -------------------------------------------------------------------------
 
 _COMMON_COLS = ", ".join(schemas.COMMON_TRIPS.fieldNames())
 CONFORM_SQL = {
@@ -151,21 +162,9 @@ SELECT * FROM (
   FROM union_services)
 WHERE reason IS NOT NULL
 """)
-
-
-
-def parquet_export(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Silver trips written as plain Parquet files to an export folder, then read back."""
-    path = Lake.of(spark).root + "/exports/silver_trips"
-    tables.refuse_overlap(path, raw_paths(input_dir))
-    tables.export_parquet(silver_plan(spark, input_dir), path)
-    return spark.read.schema(schemas.SILVER_TRIPS).parquet(path)
-
-
 PARQUET_EXPORT_SQL = SILVER_TRIPS_SQL
 
-
-SILVER_QUALITY_REPORT_SQL = f"""
+SILVER_QUALITY_REPORT_SQL = """
 WITH conformed AS (
   SELECT CAST(tpep_pickup_datetime AS TIMESTAMP) AS p, CAST(tpep_dropoff_datetime AS TIMESTAMP) AS d,
          CAST(trip_distance AS DOUBLE) AS dist, 'yellow' AS service_type, source_file

@@ -67,6 +67,12 @@ class Lake:
     def silver(self) -> str:
         return f"{self.root}/silver/trips"
 
+    def beside_silver(self, name: str) -> str:
+        return f"{self.root}/silver/{name}"
+
+    def export(self, name: str) -> str:
+        return f"{self.root}/exports/{name}"
+
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
