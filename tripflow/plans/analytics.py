@@ -14,84 +14,108 @@ from tripflow.session import Lake
 
 
 def od_matrix_monthly(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trips, revenue and mean minutes per month, service, pickup zone and drop-off zone."""
     return zones.od_matrix_monthly(silver_plan(spark, input_dir))
 
 
 def top_zones_per_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The five pickup zones with the most revenue on each date, all services together."""
     return zones.top_zones_per_day(silver_plan(spark, input_dir))
 
 
 def rolling_7day_zone_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trips and revenue of each pickup zone over the trailing seven calendar days."""
     return zones.rolling_zone_revenue(silver_plan(spark, input_dir), days=7)
 
 
 def zone_net_flow(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily departures, arrivals and net inflow per zone, NULL zones left out."""
     return zones.zone_net_flow(silver_plan(spark, input_dir))
 
 
 def peak_hour_by_zone(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The busiest hour of day of each pickup zone, from a rebuilt hourly Gold table."""
     return zones.peak_hour_by_zone(gold_table(spark, input_dir, "hourly_demand_by_zone"))
 
 
 def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trips and revenue per service, month and zone, rolled up to service and month, service,
+    and a grand total; ``grouping_level`` counts the grouping columns kept (3 down to 0)."""
     return rollups.revenue_rollup(silver_plan(spark, input_dir))
 
 
 def monthly_zone_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The daily Gold table rolled up to months, with trip-weighted means."""
     return rollups.monthly_zone_summary(gold_table(spark, input_dir, "daily_revenue_by_zone"))
 
 
 def revenue_day_over_day(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each date's revenue per service beside the previous calendar day's, with the change."""
     daily = gold_table(spark, input_dir, "daily_revenue_by_zone")
     return rollups.revenue_day_over_day(reports.revenue_by_day(daily))
 
 
 def speed_by_hour(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Average speed per service and hour as total miles over total hours, moving trips only."""
     return rollups.speed_by_hour(silver_plan(spark, input_dir))
 
 
 def fhvhv_wait_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Wait from request to pickup, in minutes, per pickup zone and hour of pickup."""
     return services.fhvhv_wait_times(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def fhvhv_license_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each licence's share of the day's app rides."""
     return services.fhvhv_license_share(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def fhvhv_driver_pay_share(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Share of passenger fares paid to drivers, per pickup month and licence, paid rides only."""
     return services.fhvhv_driver_pay_share(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def shared_ride_match_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily shared-ride requests, how many were matched, and the rate (NULL without requests)."""
     return services.shared_ride_match_rate(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def accessible_ride_match_rate(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Daily wheelchair-accessible vehicle requests per licence, how many got such a vehicle,
+    and the rate (NULL without requests). Flags compare exactly; blank counts as not 'Y'."""
     return services.accessible_ride_match_rate(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def recorded_time_gap(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How far the app-recorded trip time strays from the pickup and drop-off timestamps, per
+    licence and pickup month, over rides with both timestamps."""
     return services.recorded_time_gap(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def fhv_base_activity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Monthly trips per dispatching base, with how many carry a pickup zone and drop-off time."""
     return services.fhv_base_activity(raw_feed(spark, input_dir, "fhv"))
 
 
 def tip_rate_by_payment_type(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Tipping per service and payment type over fared trips: tipped share and tips per fare."""
     return services.tip_rate_by_payment_type(
         {s: raw_feed(spark, input_dir, s) for s in ("yellow", "green")})
 
 
 def fhvhv_zero_total_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per pickup date, Silver app rides whose total became 0.0 because a fee part was missing,
+    and the fares those rides carried."""
     return quality.fhvhv_zero_total_audit(raw_feed(spark, input_dir, "fhvhv"))
 
 
 def late_trip_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per raw monthly file, rows whose pickup lies before or after the file's month."""
     return quality.late_trip_report({s: raw_feed(spark, input_dir, s) for s in SERVICES})
 
 
 def duplicate_trip_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Rows, distinct rows and repeats of Silver per service and pickup date."""
     return quality.duplicate_trip_report(silver_plan(spark, input_dir))
 
 
@@ -106,18 +130,22 @@ def layer_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def approx_distinct_destinations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate number of different drop-off zones reached from each pickup zone."""
     return approx.approx_distinct_destinations(silver_plan(spark, input_dir))
 
 
 def approx_distance_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile trip distance per service."""
     return approx.approx_distance_quantiles(silver_plan(spark, input_dir))
 
 
 def approx_top_routes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The twenty busiest (pickup zone, drop-off zone) routes with non-NULL zones."""
     return approx.top_routes(silver_plan(spark, input_dir), k=20)
 
 
 def stratified_trip_sample(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A one-percent sample of Silver trips, each row kept independently within its service."""
     return approx.stratified_sample(silver_plan(spark, input_dir), fraction=0.01,
                                     strata=SILVER_SERVICES)
 
