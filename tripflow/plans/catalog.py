@@ -7,6 +7,8 @@ after every rebuild.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -32,7 +34,8 @@ def register_gold(spark: SparkSession, lake: Lake, database: str = GOLD_DATABASE
     for name, schema in schemas.GOLD_SCHEMAS.items():
         partitions = ", ".join(f"`{c}`" for c in schemas.GOLD_PARTITIONS)
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_columns_ddl(schema)}) "
-                  f"USING parquet PARTITIONED BY ({partitions}) LOCATION '{lake.gold(name)}'")
+                  f"USING parquet PARTITIONED BY ({partitions}) "
+                  f"LOCATION '{_sql_text(lake.gold(name))}'")
         sync_partitions(spark, f"`{database}`.`{name}`")
 
 
@@ -63,8 +66,13 @@ def sync_registered(spark: SparkSession, name: str, path: str,
 
 
 def _same_location(a: str, b: str) -> bool:
-    strip = lambda p: p.replace("file://", "").replace("file:", "").rstrip("/")
-    return strip(a) == strip(b)
+    """Two locations name the same folder: paths are compared without scheme and authority,
+    since the catalog stores them qualified and the lake root may be written without."""
+    return urlparse(a).path.rstrip("/") == urlparse(b).path.rstrip("/")
+
+
+def _sql_text(value: str) -> str:
+    return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
 def list_databases(spark: SparkSession) -> DataFrame:
