@@ -98,14 +98,19 @@ def touched_months(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake) -
         path = lake.bronze(service)
         if tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is None:
             continue
-        periods = incoming.select("year", "month").distinct()
+        # One row per file month and per file without a month: short lists, so the stored
+        # rows they replace are found by partition pruning, not by a join over all of Bronze.
+        periods = [(r.year, r.month) for r in incoming.select("year", "month").distinct().collect()
+                   if r.year is not None]
+        loose = [r.source_file for r in incoming.where(F.col("year").isNull())
+                 .select("source_file").distinct().collect()]
         stored = read_bronze(spark, path, service)
-        replaced = stored.join(periods, [stored["year"].eqNullSafe(periods["year"])
-                                         & stored["month"].eqNullSafe(periods["month"])],
-                               "left_semi")
-        loose = incoming.where(F.col("year").isNull()).select("source_file").distinct()
-        replaced = replaced.where(F.col("year").isNotNull()).unionByName(
-            stored.where(F.col("year").isNull()).join(loose, "source_file", "left_semi"))
+        conditions = [(F.col("year") == y) & (F.col("month") == m) for y, m in periods]
+        if loose:
+            conditions.append(F.col("year").isNull() & F.col("source_file").isin(loose))
+        if not conditions:
+            continue
+        replaced = stored.where(reduce(lambda a, b: a | b, conditions))
         frames.append(replaced.select(F.date_format(pickup, "yyyy-MM").alias("m")))
     if not frames:
         return []
