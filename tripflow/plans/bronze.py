@@ -22,7 +22,7 @@ from tripflow import schemas
 from tripflow.feeds import SERVICES
 from tripflow.operators.bronze import tag_file_period
 from tripflow.plans.inputs import raw_feed
-from tripflow.session import Lake, staging_path
+from tripflow.session import Lake
 from tripflow.sources import tables
 from tripflow.sources.tables import SchemaMismatchError
 
@@ -41,27 +41,14 @@ def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace"
     # One row per file name without a month: a short list, however many rows they hold.
     loose_files = [r[0] for r in tagged.where(F.col("year").isNull())
                    .select("source_file").distinct().collect()]
-    if not loose_files:
-        tables.replace_partitions(tagged, path, schemas.PERIOD_COLUMNS)
-        return
-    tables.replace_partitions(tagged.where(F.col("year").isNotNull()), path,
-                              schemas.PERIOD_COLUMNS)
-    _merge_loose_files(spark, tagged.where(F.col("year").isNull()), path, loose_files)
-
-
-def _merge_loose_files(spark: SparkSession, incoming: DataFrame, path: str,
-                       files: list[str]) -> None:
-    """Replace the stored rows of ``files`` in the partition of files without a month."""
-    merged = incoming
-    if tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is not None:
-        stored = (tables.read_table(spark, path, incoming.schema)
-                  .where(F.col("year").isNull() & ~F.col("source_file").isin(files)))
-        merged = stored.unionByName(incoming)
-    # The partition being replaced is also read, so the merged rows are staged first.
-    staged = staging_path(spark, "bronze")
-    tables.overwrite_table(merged, staged)
-    tables.replace_partitions(spark.read.schema(incoming.schema).parquet(staged), path,
-                              schemas.PERIOD_COLUMNS)
+    if loose_files and tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is not None:
+        # Stored rows of other files without a month stay in that partition. A partition-wise
+        # overwrite removes replaced partitions only when the job commits, after every task
+        # has read its input, so the partition can be read and rewritten in one job.
+        others = (tables.read_table(spark, path, tagged.schema)
+                  .where(F.col("year").isNull() & ~F.col("source_file").isin(loose_files)))
+        tagged = tagged.unionByName(others)
+    tables.replace_partitions(tagged, path, schemas.PERIOD_COLUMNS)
 
 
 def read_bronze(spark: SparkSession, path: str, service: str) -> DataFrame:

@@ -43,12 +43,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def staging_path(spark: SparkSession, purpose: str) -> str:
-    """A new folder for intermediate data of one write, under the checkpoint folder."""
-    import uuid
-    return f"{checkpoint_dir(spark).rstrip('/')}/tripflow-staging/{purpose}-{uuid.uuid4().hex}"
-
-
 @dataclass(frozen=True)
 class Lake:
     """Locations of the Bronze, Silver, Gold and quarantine tables under one root."""

@@ -6,9 +6,9 @@ in its own date and hour; the state grows with the number of keys (dates x zones
 not with the number of trips.
 
 Each batch's changed keys are upserted into the stored table partition by partition: the
-affected partitions are rebuilt from their stored rows and the new values, first into a new
-staging folder under the checkpoint folder, then swapped in with a partition-wise overwrite.
-Replaying a batch after a failure writes the same values again, so the table ends the same.
+affected partitions are rebuilt from their stored rows and the new values and swapped in with a
+partition-wise overwrite. Replaying a batch after a failure writes the same values again, so
+the table ends the same.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
 from tripflow.operators.gold import GOLD_BUILDERS
-from tripflow.session import staging_path
 from tripflow.sources import tables
 from tripflow.streaming.sources import silver_stream
 
@@ -50,10 +49,9 @@ def upsert_partitions(spark: SparkSession, changed: DataFrame, path: str, schema
     kept = stored.where(in_touched).join(changed.select(*keys), on=[
         stored[k].eqNullSafe(changed[k]) for k in keys], how="left_anti")
     merged = kept.unionByName(changed)
-    staging = staging_path(spark, "upsert")
-    tables.overwrite_table(merged.repartition(*partition_cols), staging, partition_cols)
-    tables.replace_partitions(tables.read_table(spark, staging, schema)
-                              .repartition(*partition_cols), path, partition_cols)
+    # The touched partitions are read and rewritten in one job: a partition-wise overwrite
+    # removes the old files only when the job commits, after every task has read them.
+    tables.replace_partitions(merged.repartition(*partition_cols), path, partition_cols)
 
 
 def start_gold_stream(spark: SparkSession, name: str, raw_folders: dict[str, str], path: str,
