@@ -37,32 +37,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     """PageRank where a node passes rank to successors in proportion to edge weight, nodes
     without out-edges spread theirs evenly over all nodes, and teleport is uniform.
 
-    Iterates until the ranks change by less than ``tol`` in total; ranks sum to 1.
+    Iterates until the ranks change by less than ``tol`` in total; ranks sum to 1. A round's
+    new ranks depend on the previous ranks through one join only, so the plan grows by one
+    round at a time; the change between rounds is measured on the two materialised tables.
     """
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    nodes = _materialise(graph_nodes(edges), 0, 1)
-    n = nodes.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     transitions = _materialise(
         edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight"))
                                              .alias("p")), 0, 1)
-    sinks = _materialise(nodes.join(out_weight.withColumnRenamed("src", "zone"), "zone", "left_anti")
-                         .withColumn("is_sink", F.lit(True)), 0, 1)
-
-    ranks = _materialise(nodes.withColumn("rank", F.lit(1.0 / n)), 0, 1)
-    sink_mass = ranks.join(sinks, "zone").agg(F.sum("rank")).first()[0] or 0.0
+    flagged = _materialise(
+        graph_nodes(edges).join(out_weight.withColumnRenamed("src", "zone"), "zone", "left")
+        .select("zone", F.col("out_weight").isNull().alias("is_sink")), 0, 1)
+    n = flagged.count()
+    ranks = _materialise(flagged.withColumn("rank", F.lit(1.0 / n)), 0, 1)
+    sink_mass = ranks.where("is_sink").agg(F.sum("rank")).first()[0] or 0.0
     for round_no in range(1, max_rounds + 1):
-        incoming = (transitions.join(ranks.withColumnRenamed("zone", "src"), "src")
+        incoming = (transitions.join(ranks.select(F.col("zone").alias("src"), "rank"), "src")
                     .groupBy(F.col("dst").alias("zone"))
                     .agg(F.sum(F.col("p") * F.col("rank")).alias("incoming")))
         base = (1.0 - damping) / n + damping * sink_mass / n
-        new = (nodes.join(incoming, "zone", "left")
-               .select("zone", (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0)))
-                       .alias("rank")))
+        new = (flagged.join(incoming, "zone", "left")
+               .select("zone", "is_sink",
+                       (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
         new = _materialise(new, round_no, checkpoint_every)
-        stats = (new.join(ranks.withColumnRenamed("rank", "old"), "zone")
-                 .join(sinks, "zone", "left")
+        stats = (new.join(ranks.select("zone", F.col("rank").alias("old")), "zone")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
                       F.sum(F.when(F.col("is_sink"), F.col("rank"))).alias("sink_mass"))
                  .first())
