@@ -82,14 +82,15 @@ def label_propagation(edges: DataFrame, max_rounds: int = 30,
                   .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
                   .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     undirected = _materialise(undirected, 0, 1)
-    labels = _materialise(graph_nodes(edges).withColumn("label", F.col("zone")), 0, 1)
+    nodes = _materialise(graph_nodes(edges), 0, 1)
+    labels = _materialise(nodes.withColumn("label", F.col("zone")), 0, 1)
     for round_no in range(1, max_rounds + 1):
         votes = (undirected.join(labels.withColumnRenamed("zone", "dst"), "dst")
                  .groupBy(F.col("src").alias("zone"), "label").agg(F.sum("weight").alias("w")))
         best = (votes.groupBy("zone")
                 .agg(F.max(F.struct(F.col("w"), (-F.col("label")).alias("neg"))).alias("b"))
                 .select("zone", (-F.col("b.neg")).alias("label")))
-        new = (labels.select("zone").join(best, "zone", "left")
+        new = (nodes.join(best, "zone", "left")
                .select("zone", F.coalesce(best["label"], F.col("zone")).alias("label")))
         new = _materialise(new, round_no, checkpoint_every)
         changed = (new.join(labels.withColumnRenamed("label", "old"), "zone")
