@@ -126,6 +126,7 @@ def test_registration_twice_then_new_dates_visible(spark, lake):
     catalog.sync_partitions(spark, f"{db}.daily_revenue_by_zone")
     dates = {r.pickup_date for r in catalog.read_registered(spark, "daily_revenue_by_zone", db).collect()}
     assert dates == {"2024-06-05", "2024-06-06"}
+    assert db in {r.namespace for r in catalog.list_databases(spark).collect()}
     names = sorted(r.tableName for r in catalog.list_tables(spark, db).collect())
     assert names == ["daily_revenue_by_zone", "hourly_demand_by_zone"]
     described = {r.col_name: (r.data_type, r.is_partition)
