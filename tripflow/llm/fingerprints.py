@@ -46,8 +46,11 @@ def _binned(runs: Column) -> Column:
         return _let(starts, lambda s: F.flatten(F.transform(s, lambda start, i: F.transform(
             F.slice(placed, start, F.coalesce(F.get(s, i + 1), F.size(placed) + 1) - start), item))))
 
-    occurrences = lambda top: F.filter(
-        F.transform(runs, lambda r, i: F.struct(r.alias("run"), i.alias("at"))), lambda p: p["run"] <= top)
+    def occurrences(top: Column) -> Column:
+        places = F.filter(F.sequence(F.lit(0), F.size(runs) - 1), lambda i: F.get(runs, i) <= top)
+        return F.when(F.size(runs) > 0, F.transform(
+            places, lambda i: F.struct(F.get(runs, i).alias("run"), i.alias("at"))))
+
     smallest = F.slice(F.sort_array(F.array_distinct(runs)), 1, CANDIDATES)
     return _let(smallest, lambda few: _let(F.array_max(few), lambda top: _let(
         F.sort_array(occurrences(top)), lambda placed: F.sort_array(number(placed, few)))))
