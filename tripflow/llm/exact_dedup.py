@@ -102,3 +102,11 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
 def exact_dedup(spark, sf_dir: str) -> DataFrame:
     """Which documents are byte-identical, and which of each group stays."""
     return find_exact_copies(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+#: The groups of identical texts in DuckDB SQL, for tables without repeated ids.
+EXACT_COPIES_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""

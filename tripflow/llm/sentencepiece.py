@@ -10,6 +10,7 @@ Answers are remembered for each word and each pair of pieces.
 from __future__ import annotations
 
 import heapq
+import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -206,8 +207,11 @@ def digest_tokens(docs: DataFrame, model_path: str) -> DataFrame:
                           .alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
-def piece_tokens(spark, sf_dir: str, model_path: str | None = None) -> DataFrame:
-    """Token digests of every document with the 32k-piece model in ``TOKENIZER_DIR``."""
-    import os
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return digest_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), path)
+def model_in_environment() -> str:
+    """The 32k-piece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_tokens(spark, sf_dir: str) -> DataFrame:
+    """Token digests of every document."""
+    return digest_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), model_in_environment())
