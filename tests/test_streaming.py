@@ -13,7 +13,7 @@ from tripflow.operators import gold
 from tripflow.plans.silver import read_silver, silver_from_feeds
 from tripflow.sources import tables
 from tripflow import schemas
-from tripflow.streaming.gold import start_gold_stream
+from tripflow.streaming.gold import read_streamed_gold, start_gold_stream
 from tripflow.streaming.layers import start_bronze_stream, start_silver_stream
 
 
@@ -66,7 +66,7 @@ def test_silver_and_gold_streams_restart_and_count_late_trips(spark, tmp_path):
              "fhvhv": raw_frame(spark, "fhvhv", [])}
     batch = silver_from_feeds(feeds)
     assert_same_rows(read_silver(spark, silver_path), batch.toPandas())
-    hourly = tables.read_table(spark, hourly_path, schemas.HOURLY_DEMAND_BY_ZONE)
+    hourly = read_streamed_gold(spark, hourly_path, "hourly_demand_by_zone")
     assert_same_rows(hourly, gold.hourly_demand_by_zone(batch).toPandas())
     counts = {(r.pickup_date, r.pickup_hour, r.pu_location_id): r.trips for r in hourly.collect()}
     assert counts[("2024-06-10", 8, 1)] == 1 and counts[("2024-06-10", 8, 2)] == 2

@@ -46,11 +46,9 @@ FHVHV = Feed("fhvhv", "pickup_datetime", "dropoff_datetime", "PULocationID", "DO
 
 CONFORMED_FEEDS = {f.service: f for f in (YELLOW, GREEN, FHVHV)}
 
-# Pickup and drop-off columns of every feed, fhv included.
+# Pickup column of every feed, fhv included.
 PICKUP_COLUMN = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime",
                  "fhvhv": "pickup_datetime", "fhv": "pickup_datetime"}
-DROPOFF_COLUMN = {"yellow": "tpep_dropoff_datetime", "green": "lpep_dropoff_datetime",
-                  "fhvhv": "dropoff_datetime", "fhv": "dropOff_datetime"}
 
 SERVICES = ("yellow", "green", "fhvhv", "fhv")
 SILVER_SERVICES = ("yellow", "green", "fhvhv")

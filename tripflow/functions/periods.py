@@ -1,5 +1,8 @@
 """Periods named by raw file names and by pickup dates."""
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +28,17 @@ def file_month(file_name: Column) -> Column:
 def month_of_date(date_text: Column) -> Column:
     """'yyyy-MM' of a 'yyyy-MM-dd' date string."""
     return F.substring(date_text, 1, 7)
+
+
+def in_months(ts: Column, months: Iterable[str]) -> Column:
+    """``ts`` falls in one of the months ('yyyy-MM').
+
+    These are plain ranges, so Parquet row groups whose times lie outside every month are skipped.
+    The bounds are written as text and don't depend on the host's time zone.
+    """
+    def within(month: str) -> Column:
+        start = F.to_date(F.lit(f"{month}-01"))
+        return ((ts >= start.cast("timestamp_ntz"))
+                & (ts < F.add_months(start, 1).cast("timestamp_ntz")))
+
+    return reduce(lambda a, b: a | b, map(within, months), F.lit(False))

@@ -1,10 +1,7 @@
 """Hourly pickup forecasts per zone from past Silver trips.
 
-The forecast for a future hour is the zone's average pickups in that weekday and hour over the
-last four weeks before the forecast origin, hours without trips counting as zero. The origin is
-the last date with a real day's volume (at least a quarter of the average day), so a few stray
-far-future trips do not move it. Each (zone, weekday, hour) profile row expands into the future
-dates with that weekday, so no dense zone-by-hour grid is built by a join.
+The forecast for a future hour is the zone's average pickups in that weekday and hour over the four
+weeks before the forecast starts; hours without trips count as zero.
 """
 
 from __future__ import annotations
@@ -15,23 +12,22 @@ from pyspark.sql import functions as F
 HISTORY_WEEKS = 4
 
 
-def forecast_origin(hourly: DataFrame, min_share: float = 0.25):
-    """The last pickup date whose trips reach ``min_share`` of the average day, as a scalar."""
-    daily = hourly.groupBy(F.to_date("pickup_date").alias("d")).agg(F.sum("trips").alias("t"))
-    average = daily.agg(F.avg("t")).scalar()
-    return daily.where(F.col("t") >= average * min_share).agg(F.max("d")).scalar()
-
-
-def hourly_demand_forecast(hourly: DataFrame, horizon_days: int = 14) -> DataFrame:
-    """Forecast pickups per zone for each hour of the ``horizon_days`` after the origin."""
-    origin = forecast_origin(hourly)
-    history = hourly.withColumn("_date", F.to_date("pickup_date")).where(
-        (F.col("_date") > F.date_sub(origin, 7 * HISTORY_WEEKS)) & (F.col("_date") <= origin))
-    profile = (history.groupBy("pu_location_id", F.dayofweek("_date").alias("dow"), "pickup_hour")
-               .agg((F.sum("trips") / HISTORY_WEEKS).alias("predicted_trips")))
-    future = F.sequence(F.date_add(origin, 1), F.date_add(origin, horizon_days))
-    return (profile.select("*", F.explode(future).alias("forecast_date"))
-            .where(F.dayofweek("forecast_date") == F.col("dow"))
-            .select("pu_location_id",
-                    F.date_format("forecast_date", "yyyy-MM-dd").alias("forecast_date"),
-                    "pickup_hour", "predicted_trips"))
+def hourly_demand_forecast(hourly: DataFrame, start: str, horizon_days: int = 14) -> DataFrame:
+    """Forecast pickups of every zone for each hour of the ``horizon_days`` from ``start`` on.
+
+    ``start`` is a 'yyyy-MM-dd' date. Every zone that ``hourly`` ever names has a row for each hour.
+    """
+    first = F.to_date(F.lit(start))
+    date = F.to_date("pickup_date")
+    weekday = F.dayofweek(date)
+    history = hourly.where((date >= F.date_sub(first, 7 * HISTORY_WEEKS)) & (date < first))
+    profile = (history.groupBy("pu_location_id", weekday.alias("weekday"), "pickup_hour")
+               .agg((F.sum("trips") / HISTORY_WEEKS).alias("average")))
+    slots = (hourly.select("pu_location_id").distinct()
+             .select("pu_location_id", F.explode(F.sequence(first, F.date_add(first, horizon_days - 1))).alias("day"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("pickup_hour")))
+    same = (slots.pu_location_id.eqNullSafe(profile.pu_location_id)
+            & (F.dayofweek(slots.day) == profile.weekday) & (slots.pickup_hour == profile.pickup_hour))
+    return slots.join(profile, same, "left").select(
+        slots.pu_location_id, F.date_format(slots.day, "yyyy-MM-dd").alias("forecast_date"),
+        slots.pickup_hour, F.coalesce(profile.average, F.lit(0.0)).alias("predicted_trips"))

@@ -1,9 +1,8 @@
-"""The zone trip-flow graph: weighted PageRank and label-propagation communities.
+"""The zone trip-flow graph: weighted PageRank and communities by modularity.
 
 Nodes are zones and edges are routes, so the graph is bounded by the number of zones however
-many trips there are. Both algorithms iterate as DataFrame joins and aggregates; each round is
-materialised once and the lineage is cut with a reliable checkpoint every few rounds, so a lost
-executor recomputes at most a few rounds.
+many trips there are. Both algorithms iterate as DataFrame joins and aggregates; several rounds run
+as one job, whose result is checkpointed, so a lost executor recomputes at most that job.
 """
 
 from __future__ import annotations
@@ -26,78 +25,85 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("zone"))).distinct())
 
 
-def _materialise(df: DataFrame, round_no: int, every: int) -> DataFrame:
-    if round_no % every == 0:
-        return df.checkpoint(eager=True)
-    return df.cache()
+class NotConvergedError(RuntimeError):
+    """An iteration still changed its result after the allowed number of rounds."""
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_rounds: int = 500, checkpoint_every: int = 10) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500,
+             rounds_per_job: int = 10) -> DataFrame:
     """PageRank where a node passes rank to successors in proportion to edge weight, nodes
     without out-edges spread theirs evenly over all nodes, and teleport is uniform.
 
-    Iterates until the ranks change by less than ``tol`` in total; ranks sum to 1. A round's
-    new ranks depend on the previous ranks through one join only, so the plan grows by one
-    round at a time; the change between rounds is measured on the two materialised tables.
+    What nodes without out-edges spread adds the same to every node, as teleport does, so it only
+    scales the result; it is left out, and the ranks are brought to a sum of 1 at the end. Raises
+    NotConvergedError if ranks still change by more than ``tol`` after ``max_rounds``.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
+    checkpoint_dir(edges.sparkSession)
+    nodes = graph_nodes(edges).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    transitions = _materialise(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_weight"))
-                                             .alias("p")), 0, 1)
-    flagged = _materialise(
-        graph_nodes(edges).join(out_weight.withColumnRenamed("src", "zone"), "zone", "left")
-        .select("zone", F.col("out_weight").isNull().alias("is_sink")), 0, 1)
-    n = flagged.count()
-    ranks = _materialise(flagged.withColumn("rank", F.lit(1.0 / n)), 0, 1)
-    sink_mass = ranks.where("is_sink").agg(F.sum("rank")).first()[0] or 0.0
-    for round_no in range(1, max_rounds + 1):
-        incoming = (transitions.join(ranks.select(F.col("zone").alias("src"), "rank"), "src")
-                    .groupBy(F.col("dst").alias("zone"))
-                    .agg(F.sum(F.col("p") * F.col("rank")).alias("incoming")))
-        base = (1.0 - damping) / n + damping * sink_mass / n
-        new = (flagged.join(incoming, "zone", "left")
-               .select("zone", "is_sink",
-                       (F.lit(base) + damping * F.coalesce("incoming", F.lit(0.0))).alias("rank")))
-        new = _materialise(new, round_no, checkpoint_every)
-        stats = (new.join(ranks.select("zone", F.col("rank").alias("old")), "zone")
-                 .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("change"),
-                      F.sum(F.when(F.col("is_sink"), F.col("rank"))).alias("sink_mass"))
-                 .first())
-        ranks.unpersist()
-        ranks, sink_mass = new, stats["sink_mass"] or 0.0
-        if stats["change"] < tol:
-            break
-    return ranks.select(F.col("zone").cast("int").alias("zone"), "rank")
-
-
-def label_propagation(edges: DataFrame, max_rounds: int = 30,
-                      checkpoint_every: int = 5) -> DataFrame:
-    """Communities of zones that trade many trips: each round every zone takes the label that
-    carries the most trip weight among its neighbours (both directions, its own label included
-    with its self-loop weight), ties to the smaller label; stops when no label changes."""
-    undirected = (edges.select("src", "dst", "weight")
-                  .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
-                  .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
-    undirected = _materialise(undirected, 0, 1)
-    nodes = _materialise(graph_nodes(edges), 0, 1)
-    labels = _materialise(nodes.withColumn("label", F.col("zone")), 0, 1)
-    for round_no in range(1, max_rounds + 1):
-        votes = (undirected.join(labels.withColumnRenamed("zone", "dst"), "dst")
-                 .groupBy(F.col("src").alias("zone"), "label").agg(F.sum("weight").alias("w")))
-        best = (votes.groupBy("zone")
-                .agg(F.max(F.struct(F.col("w"), (-F.col("label")).alias("neg"))).alias("b"))
-                .select("zone", (-F.col("b.neg")).alias("label")))
-        new = (nodes.join(best, "zone", "left")
-               .select("zone", F.coalesce(best["label"], F.col("zone")).alias("label")))
-        new = _materialise(new, round_no, checkpoint_every)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "zone")
-                   .where(F.col("label") != F.col("old")).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels.select(F.col("zone").cast("int").alias("zone"),
-                         F.col("label").cast("int").alias("community"))
+    passed = edges.join(out_weight, "src").select(
+        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")).checkpoint()
+    teleport = (1.0 - damping) / max(1, nodes.count())
+    ranks = nodes.withColumn("rank", F.lit(teleport))
+    for _ in range(0, max_rounds, rounds_per_job):
+        before = ranks
+        for _ in range(rounds_per_job):
+            incoming = (passed.join(F.broadcast(ranks.withColumnRenamed("zone", "src")), "src")
+                        .groupBy(F.col("dst").alias("zone")).agg(F.sum(F.col("share") * F.col("rank")).alias("in")))
+            ranks = nodes.join(F.broadcast(incoming), "zone", "left").select(
+                "zone", (teleport + F.coalesce("in", F.lit(0.0))).alias("rank"))
+        ranks = ranks.checkpoint()
+        old = before.withColumnRenamed("rank", "old")
+        change, total = ranks.join(old, "zone").agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first()
+        if total is None or change < tol * total:
+            return ranks.select(F.col("zone").cast("int").alias("zone"), (F.col("rank") / total).alias("rank"))
+    raise NotConvergedError(f"ranks still change by {change} after {max_rounds} rounds")
+
+
+def modularity(edges: DataFrame, labels: DataFrame) -> float:
+    """How much more trip weight stays inside communities than zone sizes alone would bring."""
+    a = labels.select(F.col("zone").alias("src"), F.col("label").alias("from"))
+    b = labels.select(F.col("zone").alias("dst"), F.col("label").alias("to"))
+    ends = edges.join(a, "src").join(b, "dst")
+    total = edges.agg(F.sum("weight")).first()[0] or 1.0
+    inside = ends.where(F.col("from") == F.col("to")).agg(F.sum("weight")).first()[0] or 0.0
+    sizes = (ends.select(F.col("from").alias("label"), "weight")
+             .union(ends.select(F.col("to").alias("label"), "weight")).groupBy("label").agg(F.sum("weight").alias("w")))
+    expected = sizes.agg(F.sum((F.col("w") / (2 * total)) ** 2)).first()[0] or 0.0
+    return inside / total - expected
+
+
+def flow_communities(edges: DataFrame, parts: int = 4, max_cycles: int = 50) -> DataFrame:
+    """Communities of zones that trade more trips than their sizes lead to expect.
+
+    Zones take turns in ``parts`` groups. A zone moves to the community that holds the most of its
+    trips beyond what the sizes of zone and community bring. Cycles go on while modularity grows; the
+    best labels are returned. Raises NotConvergedError if it still grows after ``max_cycles``.
+    """
+    checkpoint_dir(edges.sparkSession)
+    both = (edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+            .groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint())
+    sizes = both.groupBy(F.col("src").alias("zone")).agg(F.sum("weight").alias("size")).checkpoint()
+    total = sizes.agg(F.sum("size")).first()[0] or 1.0
+    labels, best = sizes.select("zone", F.col("zone").alias("label")), None
+    for cycle in range(max_cycles):
+        for part in range(parts):
+            held = sizes.join(labels, "zone").groupBy("label").agg(F.sum("size").alias("held"))
+            trade = (both.where("src != dst").join(labels.withColumnRenamed("zone", "dst"), "dst")
+                     .groupBy(F.col("src").alias("zone"), "label").agg(F.sum("weight").alias("traded")))
+            own = labels.select("zone", "label", F.lit(0.0).alias("traded"))
+            options = trade.unionByName(own).groupBy("zone", "label").agg(F.sum("traded").alias("traded"))
+            here = labels.withColumnRenamed("label", "now")
+            # A zone doesn't count towards the size of the community that it may stay in.
+            others = F.col("held") - F.when(F.col("label") == F.col("now"), F.col("size")).otherwise(0.0)
+            gain = F.col("traded") - F.col("size") * others / total
+            chosen = (options.join(held, "label").join(sizes, "zone").join(here, "zone")
+                      .groupBy("zone", "now").agg(F.max_by("label", F.struct(gain, -F.col("label"))).alias("next")))
+            turn = F.pmod(F.xxhash64("zone", F.lit(cycle)), F.lit(parts)) == part
+            labels = chosen.select("zone", F.when(turn, F.col("next")).otherwise(F.col("now")).alias("label")).checkpoint()
+        score = modularity(edges, labels)
+        if best is not None and score <= best[0] + 1e-6:
+            return best[1].select(F.col("zone").cast("int").alias("zone"), F.col("label").cast("int").alias("community"))
+        best = (score, labels)
+    raise NotConvergedError(f"modularity still grows after {max_cycles} cycles")

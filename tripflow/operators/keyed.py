@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Copies of one repeated row that a task writes out at a time.
+COPIES = 10_000
+
+
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows whose key fields are all present; other fields may be NULL."""
     return df.dropna(how="any", subset=list(keys))
@@ -61,8 +65,11 @@ def rejected_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
                      F.when(others_struct.eqNullSafe(F.col("_kept")), F.col("_n") - 1)
                       .otherwise(F.col("_n")).alias("_extra"))
              .where(F.col("_extra") > 0))
-    duplicates = (extra.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_extra").cast("int")))
-                               .alias("_copy"))
+    duplicates = (extra.select(*cols, F.explode(F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / COPIES)))
+                               .alias("_chunk"), "_extra")
+                  .repartition(*cols, "_chunk")
+                  .select(*cols, F.explode(F.array_repeat(F.lit(1), F.least(
+                      F.lit(COPIES), F.col("_extra") - F.col("_chunk") * COPIES).cast("int"))).alias("_copy"))
                   .drop("_copy")
                   .withColumn("reason", F.lit("duplicate_key")))
     return missing.select(*cols, "reason").unionByName(duplicates.select(*cols, "reason"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tripflow import schemas
 from tripflow.feeds import FHVHV, PICKUP_COLUMN
-from tripflow.functions import file_month, file_year
+from tripflow.functions import file_month, file_year, pickup_date
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.conform import conform
+from tripflow.session import checkpoint_dir
 
 
 class LayerMismatchError(AssertionError):
@@ -55,25 +56,27 @@ def late_trip_report(feeds: dict[str, DataFrame]) -> DataFrame:
 def duplicate_trip_report(silver: DataFrame) -> DataFrame:
     """Rows, distinct rows and repeats of Silver per service and pickup date.
 
+    The pickup date, hour and minutes follow from the other columns, so they don't tell rows apart.
     Rows are first counted per distinct value (NULL equal to NULL), each partition reducing its
     own repeats, then the counts are summed per service and date.
     """
-    cols = schemas.SILVER_TRIPS.fieldNames()
-    per_row = silver.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = (silver.groupBy(*schemas.COMMON_TRIPS.fieldNames()).agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("pickup_date", pickup_date(F.col("pickup_datetime"))))
     return (per_row.groupBy("service_type", "pickup_date")
             .agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows")))
 
 
 def layer_totals(silver: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
-    """Trips and revenue per pickup date and service as each layer states them."""
+    """Trips and revenue per pickup date and service as each layer states them, also where only
+    one layer has any."""
     keys = ["pickup_date", "service_type"]
     s = silver.groupBy(*keys).agg(F.count(F.lit(1)).alias("silver_trips"),
                                   F.sum("total_amount").alias("silver_revenue"))
     d = daily.groupBy(*keys).agg(F.sum("trips").cast("bigint").alias("daily_trips"),
                                  F.sum("revenue").alias("daily_revenue"))
     h = hourly.groupBy(*keys).agg(F.sum("trips").cast("bigint").alias("hourly_trips"))
-    return s.join(d, on=keys, how="left").join(h, on=keys, how="left")
+    return s.join(d, on=keys, how="full").join(h, on=keys, how="full")
 
 
 def disagreements(totals: DataFrame, rel_tol: float = 1e-9, abs_tol: float = 1e-6) -> DataFrame:
@@ -87,7 +90,8 @@ def disagreements(totals: DataFrame, rel_tol: float = 1e-9, abs_tol: float = 1e-
 
 def reconcile(silver: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """Layer totals per date and service; raises LayerMismatchError when any row disagrees."""
-    totals = layer_totals(silver, daily, hourly)
+    checkpoint_dir(silver.sparkSession)
+    totals = layer_totals(silver, daily, hourly).checkpoint()
     bad = disagreements(totals)
     if not bad.isEmpty():
         sample = [r.asDict() for r in bad.limit(5).collect()]

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions import month_of_date
+from tripflow.functions import file_month, file_year, month_of_date
 
 
 def revenue_rollup(silver: DataFrame) -> DataFrame:
     """Trips and revenue per service, month and zone, rolled up to service and month, service,
     and a grand total; ``grouping_level`` counts the grouping columns kept (3 down to 0).
 
-    A NULL zone stays a group of its own at level 3: the level tells it from a rolled-up row.
+    A NULL zone stays a group of its own at level 3: the level tells it from a rolled-up row. Trips
+    are summed up at the finest level first, so the roll-up multiplies few rows.
     """
-    rolled = (silver.withColumn("pickup_month", month_of_date(F.col("pickup_date")))
-              .rollup("service_type", "pickup_month", "pu_location_id")
-              .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
+    finest = (silver.groupBy("service_type", month_of_date(F.col("pickup_date")).alias("pickup_month"),
+                             "pu_location_id")
+              .agg(F.count(F.lit(1)).alias("_trips"), F.sum("total_amount").alias("_revenue")))
+    rolled = (finest.rollup("service_type", "pickup_month", "pu_location_id")
+              .agg(F.sum("_trips").alias("trips"), F.sum("_revenue").alias("revenue"),
                    F.grouping_id().alias("_gid")))
     # grouping_id sets one bit per rolled-up column.
     level = F.lit(3) - F.bit_count(F.col("_gid"))
@@ -24,6 +27,23 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
                          "pickup_month", "pu_location_id", "trips", "revenue")
 
 
+def revenue_restatement(silver: DataFrame) -> DataFrame:
+    """What each month's files added to a pickup month's trips and revenue, and the totals so far.
+
+    ``silver`` carries ``source_file``. Files without a month in their name (re-sent ones) have a NULL
+    ``file_month`` and count as the last to arrive.
+    """
+    name = F.col("source_file")
+    brought = (silver.groupBy("service_type", month_of_date(F.col("pickup_date")).alias("pickup_month"),
+                              F.when(file_year(name).isNotNull(), F.concat_ws("-", file_year(name), file_month(name)))
+                              .alias("file_month"))
+               .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")))
+    to_date = (Window.partitionBy("service_type", "pickup_month").orderBy(F.col("file_month").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return brought.select("*", F.sum("trips").over(to_date).alias("trips_to_date"),
+                          F.sum("revenue").over(to_date).alias("revenue_to_date"))
+
+
 def monthly_zone_summary(daily: DataFrame) -> DataFrame:
     """The daily Gold table rolled up to months; means are weighted by trips so they equal the
     plain means over the underlying trips."""

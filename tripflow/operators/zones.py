@@ -53,12 +53,13 @@ def rolling_zone_revenue(silver: DataFrame, days: int = 7) -> DataFrame:
 def zone_net_flow(silver: DataFrame) -> DataFrame:
     """Daily departures, arrivals and net inflow per zone, NULL zones left out.
 
-    Each trip is counted once at its pickup zone and once at its drop-off zone in one
-    aggregation, so there is a single shuffle and no join.
+    Trips are counted per date and route first; only these counts are split into the two ends.
     """
-    ends = silver.select("pickup_date", F.explode(F.array(
-        F.struct(F.col("pu_location_id").alias("zone"), F.lit(1).alias("dep"), F.lit(0).alias("arr")),
-        F.struct(F.col("do_location_id").alias("zone"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    routes = silver.groupBy("pickup_date", "pu_location_id", "do_location_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    ends = routes.select("pickup_date", F.explode(F.array(
+        F.struct(F.col("pu_location_id").alias("zone"), F.col("n").alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.col("do_location_id").alias("zone"), F.lit(0).alias("dep"), F.col("n").alias("arr")),
     )).alias("e")).select("pickup_date", "e.*").where(F.col("zone").isNotNull())
     return (ends.groupBy("pickup_date", "zone")
             .agg(F.sum("dep").cast("bigint").alias("departures"),
@@ -66,6 +67,31 @@ def zone_net_flow(silver: DataFrame) -> DataFrame:
             .withColumn("net_inflow", F.col("arrivals") - F.col("departures")))
 
 
+def peak_trips_under_way(silver: DataFrame) -> DataFrame:
+    """The most trips under way at once per service and date, and the first instant of that.
+
+    A trip counts from its pickup up to, but not including, its drop-off, on each date it touches.
+    Starts and ends are netted per instant first, so a day's running sum has at most one row for each
+    instant, however many trips there are.
+    """
+    trips = silver.where(F.col("pickup_datetime") < F.col("dropoff_datetime")).select(
+        "service_type", F.col("pickup_datetime").alias("start"), F.col("dropoff_datetime").alias("end"))
+    last = F.to_date(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+    days = trips.select("*", F.explode(F.sequence(F.to_date("start"), last)).alias("day"))
+    midnight = F.col("day").cast("timestamp")
+    changes = days.select("service_type", "day", F.explode(F.array(
+        F.struct(F.greatest("start", midnight).alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end").alias("at"), F.lit(-1).alias("change")))).alias("c")).select(
+        "service_type", "day", "c.*").where(F.to_date("at") == F.col("day"))
+    net = changes.groupBy("service_type", "day", "at").agg(F.sum("change").alias("change"))
+    so_far = (Window.partitionBy("service_type", "day").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = net.select("service_type", "day", "at", F.sum("change").over(so_far).alias("n"))
+    return (running.groupBy("service_type", "day")
+            .agg(F.max("n").alias("peak_trips"), F.min_by("at", F.struct(-F.col("n"), F.col("at"))).alias("peak_at"))
+            .select("service_type", F.date_format("day", "yyyy-MM-dd").alias("date"), "peak_trips", "peak_at"))
+
+
 def peak_hour_by_zone(hourly: DataFrame) -> DataFrame:
     """The busiest hour of day of each pickup zone, ties to the earliest hour.
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.feeds import SERVICES, SILVER_SERVICES
+from tripflow.feeds import CONFORMED_FEEDS, SERVICES, SILVER_SERVICES
 from tripflow.operators import approx, quality, reports, rollups, services, zones
+from tripflow.operators.cleaning import clean_trips
+from tripflow.operators.conform import conform, union_services
 from tripflow.plans import sql
-from tripflow.plans.gold import gold_table, publish_gold, read_gold
+from tripflow.plans.gold import gold_plan, publish_gold, read_gold
 from tripflow.plans.inputs import raw_feed, silver_plan
 from tripflow.plans.silver import publish_silver, raw_paths, read_silver
 from tripflow.session import Lake
@@ -35,7 +37,7 @@ def zone_net_flow(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def peak_hour_by_zone(spark: SparkSession, input_dir: str) -> DataFrame:
     """The busiest hour of day of each pickup zone, from a rebuilt hourly Gold table."""
-    return zones.peak_hour_by_zone(gold_table(spark, input_dir, "hourly_demand_by_zone"))
+    return zones.peak_hour_by_zone(gold_plan(spark, input_dir, "hourly_demand_by_zone"))
 
 
 def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,12 +48,12 @@ def revenue_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def monthly_zone_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The daily Gold table rolled up to months, with trip-weighted means."""
-    return rollups.monthly_zone_summary(gold_table(spark, input_dir, "daily_revenue_by_zone"))
+    return rollups.monthly_zone_summary(gold_plan(spark, input_dir, "daily_revenue_by_zone"))
 
 
 def revenue_day_over_day(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each date's revenue per service beside the previous calendar day's, with the change."""
-    daily = gold_table(spark, input_dir, "daily_revenue_by_zone")
+    daily = gold_plan(spark, input_dir, "daily_revenue_by_zone")
     return rollups.revenue_day_over_day(reports.revenue_by_day(daily))
 
 
@@ -121,7 +123,7 @@ def duplicate_trip_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store Silver and both Gold tables, then check they agree per date and service."""
-    lake = Lake.of(spark)
+    lake = Lake.for_run(spark)
     publish_silver(spark, silver_plan(spark, input_dir), lake.silver(), raw_paths(input_dir))
     silver = read_silver(spark, lake.silver())
     publish_gold(spark, silver, lake, inputs=[lake.silver()])
@@ -150,6 +152,18 @@ def stratified_trip_sample(spark: SparkSession, input_dir: str) -> DataFrame:
                                     strata=SILVER_SERVICES)
 
 
+def peak_trips_under_way(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The most trips under way at once, per service and day: the fleet size needed."""
+    return zones.peak_trips_under_way(silver_plan(spark, input_dir))
+
+
+def revenue_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How each pickup month's trips and revenue grew as later monthly files arrived."""
+    feeds = [conform(raw_feed(spark, input_dir, s), CONFORMED_FEEDS[s], keep=("source_file",))
+             for s in SILVER_SERVICES]
+    return rollups.revenue_restatement(clean_trips(union_services(feeds), keep=("source_file",)))
+
+
 # ---- reference SQL -------------------------------------------------------------------------
 
 _PERIOD = "'_(\\d{4})-(\\d{2})\\.parquet$'"
@@ -330,3 +344,22 @@ SELECT pickup_date, service_type, CAST(count(*) AS BIGINT) AS silver_trips,
        sum(total_amount) AS daily_revenue, CAST(count(*) AS BIGINT) AS hourly_trips
 FROM silver_trips GROUP BY ALL
 """)
+
+PEAK_TRIPS_UNDER_WAY_SQL = sql.with_silver("""
+SELECT service_type, strftime(day, '%Y-%m-%d') AS date, CAST(max(n) AS BIGINT) AS peak_trips,
+       arg_min(at, (-n, at)) AS peak_at
+FROM (
+  SELECT service_type, day, at, sum(change) OVER (PARTITION BY service_type, day ORDER BY at) AS n
+  FROM (
+    SELECT service_type, day, at, sum(change) AS change FROM (
+      SELECT service_type, day, greatest(pickup_datetime, day) AS at, 1 AS change FROM days
+      UNION ALL
+      SELECT service_type, day, dropoff_datetime, -1 FROM days
+      WHERE dropoff_datetime < day + INTERVAL 1 DAY)
+    GROUP BY ALL))
+GROUP BY service_type, day
+""", ("days", """
+  SELECT service_type, pickup_datetime, dropoff_datetime, unnest(generate_series(
+         date_trunc('day', pickup_datetime),
+         date_trunc('day', dropoff_datetime - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS day
+  FROM silver_trips WHERE pickup_datetime < dropoff_datetime"""))

@@ -5,7 +5,8 @@ rerun after a stop part-way, leaves each month exactly once. Files whose name gi
 (re-sent files) share one partition; there the incoming files replace the stored rows of the same
 files and rows of other files stay. ``mode="append"`` adds the rows again instead, as a plain
 daily append would. Either way the incoming columns are compared with the stored table before
-anything is written.
+anything is written. Rows of re-sent files are also kept beside the table, a partition for each file,
+so that their shared partition is never the only copy of rows that a load reads and rewrites.
 
 No shuffle is needed: the rows of one raw file are stored together, so each task writes the
 files of one month.
@@ -13,8 +14,6 @@ files of one month.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,40 +28,39 @@ from tripflow.sources.tables import SchemaMismatchError
 MODES = ("replace", "append")
 
 
-def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace") -> None:
+def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace",
+           fmt: str = "parquet") -> None:
     """Tag ``raw`` with its file period and store it in the Bronze table at ``path``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     tagged = tag_file_period(raw)
-    tables.check_columns(spark, tagged, path, schemas.PERIOD_COLUMNS)
+    tables.check_columns(spark, tagged, path, schemas.PERIOD_COLUMNS, fmt)
+    resent, resent_path = tagged.where(F.col("year").isNull()), path.rstrip("/") + "_resent"
+    has_resent = not resent.isEmpty()
     if mode == "append":
-        tables.append_partitions(tagged, path, schemas.PERIOD_COLUMNS)
+        if has_resent:
+            tables.append_partitions(resent, resent_path, ["source_file"], fmt)
+        tables.append_partitions(tagged, path, schemas.PERIOD_COLUMNS, fmt)
         return
-    # One row per file name without a month: a short list, however many rows they hold.
-    loose_files = [r[0] for r in tagged.where(F.col("year").isNull())
-                   .select("source_file").distinct().collect()]
-    if loose_files and tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is not None:
-        # Stored rows of other files without a month stay in that partition. A partition-wise
-        # overwrite removes replaced partitions only when the job commits, after every task
-        # has read its input, so the partition can be read and rewritten in one job.
-        others = (tables.read_table(spark, path, tagged.schema)
-                  .where(F.col("year").isNull() & ~F.col("source_file").isin(loose_files)))
-        tagged = tagged.unionByName(others)
-    tables.replace_partitions(tagged, path, schemas.PERIOD_COLUMNS)
+    if has_resent:
+        tables.replace_partitions(resent, resent_path, ["source_file"], fmt)
+        tagged = (tagged.where(F.col("year").isNotNull())
+                  .unionByName(tables.read_table(spark, resent_path, tagged.schema, fmt)))
+    tables.replace_partitions(tagged, path, schemas.PERIOD_COLUMNS, fmt)
 
 
-def read_bronze(spark: SparkSession, path: str, service: str) -> DataFrame:
-    return tables.read_table(spark, path, schemas.bronze_schema(schemas.RAW_SCHEMAS[service]))
+def read_bronze(spark: SparkSession, path: str, service: str, fmt: str = "parquet") -> DataFrame:
+    return tables.read_table(spark, path, schemas.bronze_schema(schemas.RAW_SCHEMAS[service]), fmt)
 
 
 def ingest_all(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake,
                mode: str = "replace", services=SERVICES) -> None:
     for service in services:
-        ingest(spark, raw[service], lake.bronze(service), mode)
+        ingest(spark, raw[service], lake.bronze(service), mode, lake.fmt)
 
 
 def _bronze_query(spark: SparkSession, input_dir: str, service: str) -> DataFrame:
-    lake = Lake.of(spark)
+    lake = Lake.for_run(spark)
     ingest(spark, raw_feed(spark, input_dir, service), lake.bronze(service))
     return read_bronze(spark, lake.bronze(service), service)
 
@@ -86,7 +84,7 @@ def bronze_fhv(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def bronze_append_rerun(spark: SparkSession, input_dir: str) -> DataFrame:
     """The yellow ingest in append mode run twice into a new table: every row stored twice."""
-    lake = Lake.of(spark, scope=f"bronze_append_rerun/{uuid.uuid4().hex[:12]}")
+    lake = Lake.for_run(spark)
     raw = raw_feed(spark, input_dir, "yellow")
     for _ in range(2):
         ingest(spark, raw, lake.bronze("yellow"), mode="append")
@@ -98,7 +96,7 @@ def append_schema_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Returns the yellow table read back after the refused append; it is unchanged.
     """
-    lake = Lake.of(spark, scope="append_schema_check")
+    lake = Lake.for_run(spark)
     path = lake.bronze("yellow")
     ingest(spark, raw_feed(spark, input_dir, "yellow"), path)
     try:

@@ -28,13 +28,17 @@ def _columns_ddl(schema: T.StructType) -> str:
 def register_gold(spark: SparkSession, lake: Lake, database: str = GOLD_DATABASE) -> None:
     """Create the database if absent and register both Gold tables over their locations.
 
-    An existing registration is kept, so running again is harmless.
+    A table registered over another location is registered anew, which leaves its files alone.
+    Running again is harmless.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, schema in schemas.GOLD_SCHEMAS.items():
         partitions = ", ".join(f"`{c}`" for c in schemas.GOLD_PARTITIONS)
+        location = registered_location(spark, f"`{database}`.`{name}`")
+        if location is not None and not _same_location(location, lake.gold(name)):
+            spark.sql(f"DROP TABLE `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_columns_ddl(schema)}) "
-                  f"USING parquet PARTITIONED BY ({partitions}) "
+                  f"USING {lake.fmt} PARTITIONED BY ({partitions}) "
                   f"LOCATION '{_sql_text(lake.gold(name))}'")
         sync_partitions(spark, f"`{database}`.`{name}`")
 
@@ -102,7 +106,7 @@ def describe_table(spark: SparkSession, name: str, database: str = GOLD_DATABASE
 # ---- queries -------------------------------------------------------------------------------
 
 def _registered_lake(spark: SparkSession, input_dir: str) -> Lake:
-    lake = Lake.of(spark)
+    lake = Lake.for_run(spark)
     publish_gold(spark, silver_plan(spark, input_dir), lake)
     register_gold(spark, lake)
     return lake
@@ -124,6 +128,12 @@ def describe_gold_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return describe_table(spark, "daily_revenue_by_zone")
 
 
+def registered_databases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Databases of the catalog once the Gold tables are registered."""
+    _registered_lake(spark, input_dir)
+    return list_databases(spark)
+
+
 LIST_GOLD_TABLES_SQL = f"""
 SELECT * FROM (VALUES ('{GOLD_DATABASE}', 'daily_revenue_by_zone', false),
                       ('{GOLD_DATABASE}', 'hourly_demand_by_zone', false))

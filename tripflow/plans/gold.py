@@ -29,7 +29,7 @@ def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
         tables.refuse_overlap(path, inputs)
         table = GOLD_BUILDERS[name](silver).repartition(write_tasks(spark),
                                                          *schemas.GOLD_PARTITIONS)
-        tables.overwrite_table(table, path, schemas.GOLD_PARTITIONS)
+        tables.overwrite_table(table, path, schemas.GOLD_PARTITIONS, lake.fmt)
         sync_registered(spark, name, path)
 
 
@@ -40,12 +40,17 @@ def write_tasks(spark: SparkSession) -> int:
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    return tables.read_table(spark, lake.gold(name), schemas.GOLD_SCHEMAS[name])
+    return tables.read_table(spark, lake.gold(name), schemas.GOLD_SCHEMAS[name], lake.fmt)
+
+
+def gold_plan(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """The rows of one Gold table computed from the raw feeds, without storing them."""
+    return GOLD_BUILDERS[name](silver_plan(spark, input_dir))
 
 
 def gold_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Rebuild one Gold table from the raw feeds through Silver; return it read back."""
-    lake = Lake.of(spark)
+    lake = Lake.for_run(spark)
     publish_gold(spark, silver_plan(spark, input_dir), lake, [name])
     return read_gold(spark, lake, name)
 

@@ -44,7 +44,7 @@ def dedupe_by_key_query(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def csv_rejected_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rows the key cleaning drops, with their reason, stored in a quarantine table."""
-    path = Lake.of(spark).quarantine("customer_orders_rejects")
+    path = Lake.for_run(spark).quarantine("customer_orders_rejects")
     tables.overwrite_table(rejected_rows(_orders(spark, input_dir), KEY), path)
     return tables.read_table(spark, path, REJECTS_SCHEMA)
 

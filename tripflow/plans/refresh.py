@@ -7,52 +7,62 @@ point ends with every table as after one clean run.
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow import schemas
 from tripflow.feeds import PICKUP_COLUMN, SERVICES, SILVER_SERVICES
-from tripflow.functions import month_of_date
+from tripflow.functions import in_months, month_of_date
 from tripflow.operators.bronze import tag_file_period
 from tripflow.operators.gold import GOLD_BUILDERS
 from tripflow.plans.bronze import ingest, read_bronze
 from tripflow.plans.catalog import GOLD_DATABASE, read_registered, register_gold, sync_registered
-from tripflow.plans.gold import write_tasks, publish_gold
+from tripflow.plans.gold import publish_gold, read_gold
 from tripflow.plans.inputs import raw_feed
 from tripflow.plans.silver import publish_silver, read_silver, rebuild_months, silver_from_feeds
 from tripflow.session import Lake
 from tripflow.sources import tables
 
+MONTHS_SCHEMA = T.StructType([T.StructField("month", T.StringType())])
 STAGES = (tuple(f"bronze:{s}" for s in SERVICES) + ("silver",)
           + tuple(f"gold:{name}" for name in GOLD_BUILDERS) + ("register",))
 
 
+def run_stage(spark: SparkSession, stage: str, lake: Lake, raw: dict[str, DataFrame] | None = None,
+              database: str = GOLD_DATABASE) -> None:
+    """Run one stage on what the stages before it stored; only Bronze reads ``raw``.
+
+    A missing input table is an error that leaves everything stored as it is.
+    """
+    kind, _, name = stage.partition(":")
+    if kind == "bronze":
+        ingest(spark, raw[name], lake.bronze(name), fmt=lake.fmt)
+    elif kind == "silver":
+        bronze = {s: read_bronze(spark, lake.bronze(s), s, lake.fmt) for s in SILVER_SERVICES}
+        publish_silver(spark, silver_from_feeds(bronze), lake.silver(),
+                       [lake.bronze(s) for s in SILVER_SERVICES], lake.fmt)
+    elif kind == "gold":
+        publish_gold(spark, read_silver(spark, lake.silver(), lake.fmt), lake, [name],
+                     inputs=[lake.silver()])
+    else:
+        for name in GOLD_BUILDERS:
+            read_gold(spark, lake, name)
+        register_gold(spark, lake, database)
+
+
 def refresh(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake,
             database: str = GOLD_DATABASE, until: str | None = None) -> list[str]:
     """Run the stages in order, up to and including ``until`` when given; return those run."""
     if until is not None and until not in STAGES:
         raise ValueError(f"unknown stage {until!r}; stages are {STAGES}")
-    done = []
-    for stage in STAGES:
-        kind, _, name = stage.partition(":")
-        if kind == "bronze":
-            ingest(spark, raw[name], lake.bronze(name))
-        elif kind == "silver":
-            bronze = {s: read_bronze(spark, lake.bronze(s), s) for s in SILVER_SERVICES}
-            publish_silver(spark, silver_from_feeds(bronze), lake.silver(),
-                           [lake.bronze(s) for s in SILVER_SERVICES])
-        elif kind == "gold":
-            publish_gold(spark, read_silver(spark, lake.silver()), lake, [name],
-                         inputs=[lake.silver()])
-        else:
-            register_gold(spark, lake, database)
-        done.append(stage)
-        if stage == until:
-            break
-    return done
+    done = STAGES if until is None else STAGES[:STAGES.index(until) + 1]
+    for stage in done:
+        run_stage(spark, stage, lake, raw, database)
+    return list(done)
 
 
 def raw_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
@@ -61,26 +71,21 @@ def raw_feeds(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
 
 def full_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Refresh every layer from the raw tables; return the daily Gold table by its name."""
-    refresh(spark, raw_feeds(spark, input_dir), Lake.of(spark))
+    refresh(spark, raw_feeds(spark, input_dir), Lake.for_run(spark))
     return read_registered(spark, "daily_revenue_by_zone")
 
 
-# ---- loading new arrivals ------------------------------------------------------------------
-
-def _month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
-    year, mon = int(month[:4]), int(month[5:7])
-    start = dt.datetime(year, mon, 1)
-    end = dt.datetime(year + (mon == 12), mon % 12 + 1, 1)
-    return start, end
-
+def separate_layer_jobs(spark: SparkSession, input_dir: str, fmt: str = "orc") -> DataFrame:
+    """Each layer built by a job of its own, in its own session and in the format ``fmt``."""
+    lake = replace(Lake.for_run(spark), fmt=fmt)
+    database = f"{GOLD_DATABASE}_{fmt}"
+    for stage in STAGES:
+        session = spark.newSession()
+        run_stage(session, stage, lake, raw_feeds(session, input_dir), database)
+    return read_registered(spark, "daily_revenue_by_zone", database)
 
-def in_months(ts: Column, months) -> Column:
-    """``ts`` falls in one of the months; plain range predicates, so Parquet row groups whose
-    pickup statistics lie outside every month are skipped."""
-    ranges = [(ts >= F.lit(a).cast("timestamp_ntz")) & (ts < F.lit(b).cast("timestamp_ntz"))
-              for a, b in map(_month_bounds, months)]
-    return reduce(lambda x, y: x | y, ranges) if ranges else F.lit(False)
 
+# ---- loading new arrivals ------------------------------------------------------------------
 
 def touched_months(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake) -> list[str]:
     """Pickup months ('yyyy-MM') of the incoming rows and of the stored Bronze rows they replace.
@@ -96,7 +101,7 @@ def touched_months(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake) -
         incoming = tag_file_period(raw[service])
         frames.append(incoming.select(F.date_format(pickup, "yyyy-MM").alias("m")))
         path = lake.bronze(service)
-        if tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS) is None:
+        if tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS, lake.fmt) is None:
             continue
         # One row per file month and per file without a month: short lists, so the stored
         # rows they replace are found by partition pruning, not by a join over all of Bronze.
@@ -104,7 +109,7 @@ def touched_months(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake) -
                    if r.year is not None]
         loose = [r.source_file for r in incoming.where(F.col("year").isNull())
                  .select("source_file").distinct().collect()]
-        stored = read_bronze(spark, path, service)
+        stored = read_bronze(spark, path, service, lake.fmt)
         conditions = [(F.col("year") == y) & (F.col("month") == m) for y, m in periods]
         if loose:
             conditions.append(F.col("year").isNull() & F.col("source_file").isin(loose))
@@ -125,32 +130,37 @@ def refresh_arrivals(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake,
     Bronze takes the new files as in a full refresh. Silver rows of the touched months are
     recomputed from all of Bronze, reading only row groups whose pickups can fall in those
     months, and replace those partitions; the Gold partitions of the same months are recomputed
-    from them. A stored partition that the new rows no longer cover cannot be emptied by a
-    partition-wise overwrite, so then Silver and Gold are rebuilt whole. Returns the months.
+    from them. The months are noted before Bronze changes and struck off at the end, so the next
+    load makes up for one that stopped half-way. Returns the months.
     """
-    months = touched_months(spark, raw, lake)
+    noted = lake.beside_silver("months_to_rebuild")
+    months = set(touched_months(spark, raw, lake))
+    if tables.stored_schema(spark, noted) is not None:
+        months |= {r.month for r in tables.read_table(spark, noted, MONTHS_SCHEMA).collect()}
+    months = sorted(months)
+    note = spark.createDataFrame([(m,) for m in months], MONTHS_SCHEMA)
+    tables.overwrite_table(note, noted)
     for service in SERVICES:
         if service in raw:
-            ingest(spark, raw[service], lake.bronze(service))
-    bronze = {s: read_bronze(spark, lake.bronze(s), s) for s in SILVER_SERVICES}
-    bronze_paths = [lake.bronze(s) for s in SILVER_SERVICES]
-    whole = tables.stored_schema(spark, lake.silver(), schemas.SILVER_PARTITIONS) is None
-    if not whole and months:
-        recent = {s: df.where(in_months(F.col(PICKUP_COLUMN[s]), months)) for s, df in bronze.items()}
-        try:
-            rebuild_months(spark, silver_from_feeds(recent), lake.silver(), months)
-        except ValueError:
-            whole = True
-    if whole:
-        publish_silver(spark, silver_from_feeds(bronze), lake.silver(), bronze_paths)
-        publish_gold(spark, read_silver(spark, lake.silver()), lake, inputs=[lake.silver()])
+            ingest(spark, raw[service], lake.bronze(service), fmt=lake.fmt)
+    bronze = {s: read_bronze(spark, lake.bronze(s), s, lake.fmt) for s in SILVER_SERVICES}
+    if tables.stored_schema(spark, lake.silver(), schemas.SILVER_PARTITIONS, lake.fmt) is None:
+        publish_silver(spark, silver_from_feeds(bronze), lake.silver(),
+                       [lake.bronze(s) for s in SILVER_SERVICES], lake.fmt)
     elif months:
-        chosen = read_silver(spark, lake.silver()).where(
-            month_of_date(F.col("pickup_date")).isin(months))
-        for name, build in GOLD_BUILDERS.items():
-            table = build(chosen).repartition(write_tasks(spark), *schemas.GOLD_PARTITIONS)
-            tables.replace_partitions(table, lake.gold(name), schemas.GOLD_PARTITIONS)
-            sync_registered(spark, name, lake.gold(name))
+        recent = {s: df.where(in_months(F.col(PICKUP_COLUMN[s]), months)) for s, df in bronze.items()}
+        rebuild_months(spark, silver_from_feeds(recent), lake.silver(), months, lake.fmt)
+    silver = read_silver(spark, lake.silver(), lake.fmt)
+    chosen = month_of_date(F.col("pickup_date")).isin(months)
+    for name, build in GOLD_BUILDERS.items():
+        path = lake.gold(name)
+        if tables.stored_schema(spark, path, schemas.GOLD_PARTITIONS, lake.fmt) is None:
+            publish_gold(spark, silver, lake, [name], inputs=[lake.silver()])
+        elif months:
+            tables.replace_slice(spark, build(silver.where(chosen)), path, schemas.GOLD_SCHEMAS[name],
+                                 schemas.GOLD_PARTITIONS, chosen, lake.fmt)
+            sync_registered(spark, name, path)
     if database is not None:
         register_gold(spark, lake, database)
+    tables.overwrite_table(note.limit(0), noted)
     return months

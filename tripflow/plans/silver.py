@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from tripflow import schemas
 from tripflow.feeds import CONFORMED_FEEDS, SILVER_SERVICES
-from tripflow.functions import month_of_date
+from tripflow.functions import in_months, month_of_date
 from tripflow.operators.cleaning import REJECT_REASONS, clean_trips, reject_reason, rejected_trips
 from tripflow.operators.conform import conform, union_services
 from tripflow.plans import sql
@@ -32,36 +32,27 @@ def silver_from_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_silver(spark: SparkSession, silver: DataFrame, path: str,
-                   inputs: Iterable[str] = ()) -> None:
+                   inputs: Iterable[str] = (), fmt: str = "parquet") -> None:
     """Replace the whole Silver table at ``path``; refuse a target overlapping an input."""
     tables.refuse_overlap(path, inputs)
     tables.overwrite_table(tables.balanced(silver, schemas.SILVER_PARTITIONS), path,
-                           schemas.SILVER_PARTITIONS)
+                           schemas.SILVER_PARTITIONS, fmt)
 
 
-def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return tables.read_table(spark, path, schemas.SILVER_TRIPS)
+def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return tables.read_table(spark, path, schemas.SILVER_TRIPS, fmt)
 
 
-def rebuild_months(spark: SparkSession, silver: DataFrame, path: str,
-                   months: Iterable[str]) -> None:
+def rebuild_months(spark: SparkSession, silver: DataFrame, path: str, months: Iterable[str],
+                   fmt: str = "parquet") -> None:
     """Replace only the partitions of the chosen pickup months ('yyyy-MM') of a stored Silver.
 
-    Partitions of other months stay as they are. A stored partition of a chosen month that the
-    new rows no longer cover cannot be replaced by a partition-wise overwrite, so it is reported
-    as an error instead of being left stale.
+    Partitions of other months stay as they are; a date that no longer has trips is emptied.
     """
     months = sorted(set(months))
-    chosen = silver.where(month_of_date(F.col("pickup_date")).isin(months))
-    keys = list(schemas.SILVER_PARTITIONS)
-    stored = (read_silver(spark, path)
-              .where(month_of_date(F.col("pickup_date")).isin(months))
-              .select(*keys).distinct())
-    uncovered = stored.join(chosen.select(*keys).distinct(), on=keys, how="left_anti")
-    if not uncovered.isEmpty():
-        raise ValueError("stored partitions of the chosen months have no new rows; "
-                         "rebuild the whole Silver table instead")
-    tables.replace_partitions(tables.balanced(chosen, keys), path, keys)
+    tables.replace_slice(spark, silver.where(in_months(F.col("pickup_datetime"), months)), path,
+                         schemas.SILVER_TRIPS, schemas.SILVER_PARTITIONS,
+                         month_of_date(F.col("pickup_date")).isin(months), fmt)
 
 
 def quality_report(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -115,28 +106,28 @@ def union_services_query(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def silver_trips(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build and store the Silver table from the raw feeds; return it read back."""
-    lake = Lake.of(spark)
+    lake = Lake.for_run(spark)
     publish_silver(spark, silver_plan(spark, input_dir), lake.silver(), raw_paths(input_dir))
     return read_silver(spark, lake.silver())
 
 
 def silver_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trips Silver drops, each with the first rule it fails, stored in a quarantine table."""
-    path = Lake.of(spark).quarantine("silver_rejects")
+    path = Lake.for_run(spark).quarantine("silver_rejects")
     tables.overwrite_table(rejected_trips(union_of_services(spark, input_dir)), path)
     return tables.read_table(spark, path, _REJECTS_SCHEMA)
 
 
 def silver_quality_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """The cleaning report per service and raw file, stored beside the Silver table."""
-    path = Lake.of(spark).beside_silver("quality_report")
+    path = Lake.for_run(spark).beside_silver("quality_report")
     tables.overwrite_table(quality_report(_raw_feeds(spark, input_dir)), path)
     return tables.read_table(spark, path, _QUALITY_SCHEMA)
 
 
 def parquet_export(spark: SparkSession, input_dir: str) -> DataFrame:
     """Silver trips written as plain Parquet files to an export folder, then read back."""
-    path = Lake.of(spark).export("silver_trips")
+    path = Lake.for_run(spark).export("silver_trips")
     tables.refuse_overlap(path, raw_paths(input_dir))
     tables.export_parquet(silver_plan(spark, input_dir), path)
     return spark.read.schema(schemas.SILVER_TRIPS).parquet(path)

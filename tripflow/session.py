@@ -11,6 +11,7 @@ both name shared storage, never a machine-local folder.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -45,9 +46,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 @dataclass(frozen=True)
 class Lake:
-    """Locations of the Bronze, Silver, Gold and quarantine tables under one root."""
+    """Locations of the Bronze, Silver, Gold and quarantine tables under one root, and the format
+    they are stored in."""
 
     root: str
+    fmt: str = "parquet"
 
     @classmethod
     def of(cls, spark: SparkSession, scope: str | None = None) -> "Lake":
@@ -55,6 +58,11 @@ class Lake:
         root = lake_root(spark)
         return cls(root if scope is None else f"{root}/scopes/{scope}")
 
+    @classmethod
+    def for_run(cls, spark: SparkSession) -> "Lake":
+        """A new lake, so that no earlier or parallel run can change what this one stores."""
+        return cls.of(spark, scope=uuid.uuid4().hex)
+
     def bronze(self, service: str) -> str:
         return f"{self.root}/bronze/{service}"
 

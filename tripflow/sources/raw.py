@@ -22,14 +22,12 @@ def read_feed_table(spark: SparkSession, input_dir: str, service: str) -> DataFr
             .parquet(f"{input_dir.rstrip('/')}/{service}_trips.parquet"))
 
 
-def read_feed_tables(spark: SparkSession, input_dir: str, services) -> dict[str, DataFrame]:
-    return {s: read_feed_table(spark, input_dir, s) for s in services}
-
-
-def _tag_with_file_name(df: DataFrame, schema: T.StructType) -> DataFrame:
-    if "source_file" in schema.fieldNames():
-        return df
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+def tag_with_file_name(df: DataFrame) -> DataFrame:
+    """Fill ``source_file`` with the name of the file a row is read from where it is missing."""
+    own_name = F.col("_metadata.file_name")
+    if "source_file" not in df.columns:
+        return df.withColumn("source_file", own_name)
+    return df.withColumn("source_file", F.coalesce("source_file", own_name))
 
 
 def read_raw_folder(spark: SparkSession, folder: str, schema: T.StructType,
@@ -38,7 +36,7 @@ def read_raw_folder(spark: SparkSession, folder: str, schema: T.StructType,
     reader = spark.read.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return _tag_with_file_name(reader.parquet(folder), schema)
+    return tag_with_file_name(reader.parquet(folder))
 
 
 def month_glob(service: str, year: int, months) -> str:

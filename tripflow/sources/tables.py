@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
@@ -37,8 +37,10 @@ def stored_schema(spark: SparkSession, path: str, partition_cols: Sequence[str]
     """Data columns of the table stored at ``path``, or None when nothing is stored yet."""
     try:
         schema = spark.read.format(fmt).load(path).schema
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
     skip = {c.lower() for c in partition_cols}
     return T.StructType([f for f in schema.fields if f.name.lower() not in skip])
 
@@ -73,11 +75,13 @@ def check_columns(spark: SparkSession, df: DataFrame, path: str,
 
 
 def _normalise(path: str) -> str:
+    """A path with its file system; one without is on the cluster's default file system."""
     parsed = urlparse(path)
-    scheme = parsed.scheme or "file"
-    netloc = parsed.netloc
-    body = (parsed.path if parsed.scheme else path).rstrip("/") or "/"
-    return f"{scheme}://{netloc}{body}"
+    if not parsed.scheme:
+        hadoop = SparkSession.active().sparkContext._jsc.hadoopConfiguration()
+        default = urlparse(hadoop.get("fs.defaultFS", "file:///"))
+        parsed = default._replace(path=path)
+    return f"{parsed.scheme}://{parsed.netloc}{parsed.path.rstrip('/') or '/'}"
 
 
 def refuse_overlap(target: str, inputs: Iterable[str]) -> None:
@@ -98,6 +102,24 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
      .save(path))
 
 
+def replace_slice(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType,
+                  partition_cols: Sequence[str], in_slice: Column, fmt: str = "parquet") -> None:
+    """Replace all stored partitions for which ``in_slice`` holds by the rows of ``df`` there.
+
+    Partitions that ``df`` no longer has are overwritten with no rows. ``in_slice`` may name
+    partition columns only.
+    """
+    keys = list(partition_cols)
+    rows = df.where(in_slice)
+    stored = read_table(spark, path, schema, fmt).where(in_slice).select(*keys).distinct()
+    gone = stored.join(rows.select(*keys).distinct(), on=keys, how="left_anti").collect()
+    replace_partitions(balanced(rows, keys), path, keys, fmt)
+    nothing = spark.createDataFrame([], schema).drop(*keys)
+    for row in gone:
+        folder = "/".join(f"{k}={row[k]}" for k in keys)
+        nothing.write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{folder}")
+
+
 def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                       fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").partitionBy(*partition_cols).save(path)

@@ -5,16 +5,13 @@ new values of the keys a batch changed. No watermark is set, so a trip however l
 in its own date and hour; the state grows with the number of keys (dates x zones x services),
 not with the number of trips.
 
-Each batch's changed keys are upserted into the stored table partition by partition: the
-affected partitions are rebuilt from their stored rows and the new values and swapped in with a
-partition-wise overwrite. Replaying a batch after a failure writes the same values again, so
-the table ends the same.
+Each batch's changed keys are stored in a partition of their own under the batch's id, and readers
+take the latest values of each key. A batch never touches what another one stored, so replaying it
+after a failure at any point ends with the same table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,27 +28,24 @@ GOLD_KEYS = {
 }
 
 
-def upsert_partitions(spark: SparkSession, changed: DataFrame, path: str, schema: T.StructType,
-                      keys: Sequence[str], partition_cols: Sequence[str]) -> None:
-    """Replace the rows of ``changed``'s keys in the table at ``path``; other rows stay."""
-    changed = changed.select(*schema.fieldNames())
-    touched = [tuple(r) for r in changed.select(*partition_cols).distinct().collect()]
-    if not touched:
-        return
-    stored = tables.read_table(spark, path, schema)
-    in_touched = None
-    for values in touched:
-        cond = None
-        for col, value in zip(partition_cols, values):
-            term = F.col(col).eqNullSafe(F.lit(value))
-            cond = term if cond is None else cond & term
-        in_touched = cond if in_touched is None else in_touched | cond
-    kept = stored.where(in_touched).join(changed.select(*keys), on=[
-        stored[k].eqNullSafe(changed[k]) for k in keys], how="left_anti")
-    merged = kept.unionByName(changed)
-    # The touched partitions are read and rewritten in one job: a partition-wise overwrite
-    # removes the old files only when the job commits, after every task has read them.
-    tables.replace_partitions(merged.repartition(*partition_cols), path, partition_cols)
+def _changes_schema(name: str) -> T.StructType:
+    return T.StructType([*schemas.GOLD_SCHEMAS[name].fields, T.StructField("batch_id", T.LongType())])
+
+
+def store_changes(changed: DataFrame, batch_id: int, path: str) -> None:
+    """Store the new values of the keys that a batch changed, replacing an earlier try."""
+    tables.replace_partitions(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
+                              path, ["batch_id"])
+
+
+def read_streamed_gold(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Gold table as of the last finished batch."""
+    columns = schemas.GOLD_SCHEMAS[name].fieldNames()
+    keys = GOLD_KEYS[name]
+    values = F.struct(*[c for c in columns if c not in keys])
+    latest = (tables.read_table(spark, path, _changes_schema(name))
+              .groupBy(*keys).agg(F.max_by(values, "batch_id").alias("v")))
+    return latest.select(*keys, "v.*").select(*columns)
 
 
 def start_gold_stream(spark: SparkSession, name: str, raw_folders: dict[str, str], path: str,
@@ -59,17 +53,12 @@ def start_gold_stream(spark: SparkSession, name: str, raw_folders: dict[str, str
                       processing_time: str | None = None,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the named Gold table current from the raw feeds' streams."""
-    schema = schemas.GOLD_SCHEMAS[name]
-    keys = GOLD_KEYS[name]
     aggregated = GOLD_BUILDERS[name](silver_stream(spark, raw_folders, max_files_per_trigger))
-    # Start from an empty stored table so the first batch has something to merge into.
-    if tables.stored_schema(spark, path, schemas.GOLD_PARTITIONS) is None:
-        tables.overwrite_table(spark.createDataFrame([], schema), path, schemas.GOLD_PARTITIONS)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, batch, path, schema, keys, schemas.GOLD_PARTITIONS)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_changes(batch, batch_id, path)
 
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(upsert)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(store)
               .option("checkpointLocation", checkpoint))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time or "1 minute"))

@@ -40,5 +40,6 @@ def start_silver_stream(spark: SparkSession, raw_folders: dict[str, str], silver
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append cleaned trips to Silver, each in its own pickup-date partition however late."""
     trips = silver_stream(spark, raw_folders, max_files_per_trigger)
+    trips = trips.repartition(*schemas.SILVER_PARTITIONS)  # one file for each date in a batch
     return _start(trips, silver_path, checkpoint, schemas.SILVER_PARTITIONS, available_now,
                   processing_time)

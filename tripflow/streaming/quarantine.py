@@ -35,7 +35,7 @@ def _mark_contribution() -> "F.Column":
     name = F.col("source_file")
     start = F.make_date(file_year(name).cast("int"), file_month(name).cast("int"), F.lit(1))
     end = F.add_months(start, 1).cast("timestamp")
-    return F.least(F.col("pickup_datetime"), end)
+    return F.when(end.isNotNull(), F.least(F.col("pickup_datetime"), end))
 
 
 def split_late(trips: DataFrame, high_water, lateness_minutes: float) -> DataFrame:

@@ -9,6 +9,7 @@ from tripflow.feeds import CONFORMED_FEEDS, SILVER_SERVICES
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.conform import conform, union_services
 from tripflow.session import use_utc
+from tripflow.sources.raw import tag_with_file_name
 
 
 def raw_stream(spark: SparkSession, folder: str, service: str,
@@ -19,10 +20,7 @@ def raw_stream(spark: SparkSession, folder: str, service: str,
     reader = spark.readStream.schema(schema).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
-    if "source_file" not in schema.fieldNames():
-        df = df.withColumn("source_file", df["_metadata.file_name"])
-    return df
+    return tag_with_file_name(reader.parquet(folder))
 
 
 def silver_stream(spark: SparkSession, folders: dict[str, str],
