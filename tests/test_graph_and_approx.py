@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators import approx, graph
@@ -38,17 +39,23 @@ def test_pagerank_matches_dense_power_iteration(spark):
     assert math.isclose(sum(got.values()), 1.0, abs_tol=1e-9)
 
 
-def test_label_propagation_finds_two_groups(spark):
+def test_communities_are_two_groups(spark):
     heavy = [(a, b, 10.0) for a in (1, 2, 3) for b in (1, 2, 3) if a != b]
     heavy += [(a, b, 10.0) for a in (7, 8, 9) for b in (7, 8, 9) if a != b]
     edges = heavy + [(3, 7, 1.0)]
     df = spark.createDataFrame(edges, "src int, dst int, weight double")
-    labels = {r.zone: r.community for r in graph.label_propagation(df).collect()}
+    labels = {r.zone: r.community for r in graph.flow_communities(df).collect()}
     assert labels[1] == labels[2] == labels[3]
     assert labels[7] == labels[8] == labels[9]
     assert labels[1] != labels[7]
 
 
+def test_iterations_that_do_not_converge_are_errors(spark):
+    df = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 5.0), (3, 2, 1.0)], "src int, dst int, weight double")
+    with pytest.raises(graph.NotConvergedError):
+        graph.pagerank(df, tol=0.0, max_rounds=8)
+
+
 def test_approximations_within_stated_error(spark, sf_small):
     silver = silver_plan(spark, sf_small).cache()
     exact = {r.pu_location_id: r.n for r in silver.groupBy("pu_location_id")

@@ -29,81 +29,101 @@ class NotConvergedError(RuntimeError):
     """An iteration still changed its result after the allowed number of rounds."""
 
 
+#: Takes the rank of nodes without out-edges and passes it on to all; zones have positive numbers.
+_HUB = -1
+_ROWS_PER_TASK = 1_000_000
+
+
+def _stored(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """Checkpoint ``df`` in as few partitions by ``key`` as its size asks for."""
+    return df.repartition(max(1, -(-rows // _ROWS_PER_TASK)), key).checkpoint()
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_rounds: int = 500,
-             rounds_per_job: int = 10) -> DataFrame:
+             rounds_per_job: int = 8) -> DataFrame:
     """PageRank where a node passes rank to successors in proportion to edge weight, nodes
     without out-edges spread theirs evenly over all nodes, and teleport is uniform.
 
-    What nodes without out-edges spread adds the same to every node, as teleport does, so it only
-    scales the result; it is left out, and the ranks are brought to a sum of 1 at the end. Raises
-    NotConvergedError if ranks still change by more than ``tol`` after ``max_rounds``.
+    Ranks sum to 1. Raises NotConvergedError if they still change by more than ``tol`` after
+    ``max_rounds``.
     """
     checkpoint_dir(edges.sparkSession)
+    edges = edges.checkpoint()
     nodes = graph_nodes(edges).checkpoint()
+    n = max(1, nodes.count())
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    passed = edges.join(out_weight, "src").select(
-        "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")).checkpoint()
-    teleport = (1.0 - damping) / max(1, nodes.count())
-    ranks = nodes.withColumn("rank", F.lit(teleport))
+    share = damping * F.col("weight") / F.col("out_weight")
+    ends = nodes.join(out_weight, F.col("zone") == F.col("src"), "left_anti")
+    passed = (edges.join(out_weight, "src").select("src", "dst", share.alias("share"))
+              .union(ends.select("zone", F.lit(_HUB), F.lit(1.0)))
+              .union(nodes.select(F.lit(_HUB), "zone", F.lit(damping / n))))
+    passed = _stored(passed, edges.count() + 2 * n, "dst")
+    places = _stored(nodes.select("zone", F.lit((1 - damping) / n).alias("teleport"))
+                     .union(nodes.limit(1).select(F.lit(_HUB), F.lit(0.0))), n, "zone")
+    ranks = places.select("zone", F.when(F.col("zone") == _HUB, 0.0).otherwise(1.0 / n).alias("rank"))
     for _ in range(0, max_rounds, rounds_per_job):
-        before = ranks
+        before = ranks.withColumnRenamed("rank", "old")
         for _ in range(rounds_per_job):
             incoming = (passed.join(F.broadcast(ranks.withColumnRenamed("zone", "src")), "src")
                         .groupBy(F.col("dst").alias("zone")).agg(F.sum(F.col("share") * F.col("rank")).alias("in")))
-            ranks = nodes.join(F.broadcast(incoming), "zone", "left").select(
-                "zone", (teleport + F.coalesce("in", F.lit(0.0))).alias("rank"))
+            ranks = places.join(incoming, "zone", "left").select(
+                "zone", (F.col("teleport") + F.coalesce("in", F.lit(0.0))).alias("rank"))
         ranks = ranks.checkpoint()
-        old = before.withColumnRenamed("rank", "old")
-        change, total = ranks.join(old, "zone").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first()
-        if total is None or change < tol * total:
-            return ranks.select(F.col("zone").cast("int").alias("zone"), (F.col("rank") / total).alias("rank"))
+        change = ranks.join(before, "zone").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        if change is None or change < tol:
+            return ranks.where(F.col("zone") != _HUB).select(F.col("zone").cast("int").alias("zone"), "rank")
     raise NotConvergedError(f"ranks still change by {change} after {max_rounds} rounds")
 
 
-def modularity(edges: DataFrame, labels: DataFrame) -> float:
-    """How much more trip weight stays inside communities than zone sizes alone would bring."""
-    a = labels.select(F.col("zone").alias("src"), F.col("label").alias("from"))
-    b = labels.select(F.col("zone").alias("dst"), F.col("label").alias("to"))
-    ends = edges.join(a, "src").join(b, "dst")
-    total = edges.agg(F.sum("weight")).first()[0] or 1.0
-    inside = ends.where(F.col("from") == F.col("to")).agg(F.sum("weight")).first()[0] or 0.0
-    sizes = (ends.select(F.col("from").alias("label"), "weight")
-             .union(ends.select(F.col("to").alias("label"), "weight")).groupBy("label").agg(F.sum("weight").alias("w")))
-    expected = sizes.agg(F.sum((F.col("w") / (2 * total)) ** 2)).first()[0] or 0.0
-    return inside / total - expected
+def modularity(routes: DataFrame, labels: DataFrame) -> float:
+    """How much more trip weight stays inside communities than the sizes of zones would bring.
+
+    ``routes`` has each edge in both directions; ``labels`` has ``zone``, ``label`` and ``size``, the
+    weight of a zone's routes.
+    """
+    ends = (routes.join(labels.select(F.col("zone").alias("src"), F.col("label").alias("from")), "src")
+            .join(labels.select(F.col("zone").alias("dst"), F.col("label").alias("to")), "dst"))
+    inside = ends.groupBy("from").agg(F.sum(F.when(F.col("from") == F.col("to"), F.col("weight"))).alias("inside"))
+    held = labels.groupBy("label").agg(F.sum("size").alias("held"))
+    inside, squares, total = held.join(inside, F.col("from") == F.col("label"), "left").agg(
+        F.sum("inside"), F.sum(F.col("held") * F.col("held")), F.sum("held")).first()
+    return (inside or 0.0) / total - squares / total ** 2 if total else 0.0
 
 
-def flow_communities(edges: DataFrame, parts: int = 4, max_cycles: int = 50) -> DataFrame:
+def flow_communities(edges: DataFrame, least_gain: float = 0.001, max_cycles: int = 50) -> DataFrame:
     """Communities of zones that trade more trips than their sizes lead to expect.
 
-    Zones take turns in ``parts`` groups. A zone moves to the community that holds the most of its
-    trips beyond what the sizes of zone and community bring. Cycles go on while modularity grows; the
-    best labels are returned. Raises NotConvergedError if it still grows after ``max_cycles``.
+    The two halves of the zones take turns. A zone moves to the community that holds the most of its
+    trips beyond what the sizes of zone and community bring. Cycles go on while modularity grows by
+    ``least_gain``; the best labels are returned. Raises NotConvergedError if it still grows after ``max_cycles``.
     """
     checkpoint_dir(edges.sparkSession)
     both = (edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
             .groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint())
-    sizes = both.groupBy(F.col("src").alias("zone")).agg(F.sum("weight").alias("size")).checkpoint()
-    total = sizes.agg(F.sum("size")).first()[0] or 1.0
-    labels, best = sizes.select("zone", F.col("zone").alias("label")), None
+    both = _stored(both, both.count(), "src")
+    labels = both.groupBy(F.col("src").alias("zone")).agg(F.sum("weight").alias("size")).select(
+        "zone", F.col("zone").alias("label"), "size").checkpoint()
+    total = labels.agg(F.sum("size")).first()[0] or 1.0
+    best = (modularity(both, labels), labels)
     for cycle in range(max_cycles):
-        for part in range(parts):
-            held = sizes.join(labels, "zone").groupBy("label").agg(F.sum("size").alias("held"))
-            trade = (both.where("src != dst").join(labels.withColumnRenamed("zone", "dst"), "dst")
-                     .groupBy(F.col("src").alias("zone"), "label").agg(F.sum("weight").alias("traded")))
-            own = labels.select("zone", "label", F.lit(0.0).alias("traded"))
-            options = trade.unionByName(own).groupBy("zone", "label").agg(F.sum("traded").alias("traded"))
-            here = labels.withColumnRenamed("label", "now")
+        for half in range(2):
+            held = labels.groupBy("label").agg(F.sum("size").alias("held"))
+            traded = (both.where("src != dst")
+                      .join(F.broadcast(labels.select(F.col("zone").alias("dst"), "label")), "dst")
+                      .groupBy(F.col("src").alias("zone"), "label").agg(F.sum("weight").alias("traded")))
+            options = traded.unionByName(labels.select("zone", "label", F.lit(0.0).alias("traded")))
+            here = labels.select("zone", "size", F.col("label").alias("now"))
             # A zone doesn't count towards the size of the community that it may stay in.
             others = F.col("held") - F.when(F.col("label") == F.col("now"), F.col("size")).otherwise(0.0)
             gain = F.col("traded") - F.col("size") * others / total
-            chosen = (options.join(held, "label").join(sizes, "zone").join(here, "zone")
-                      .groupBy("zone", "now").agg(F.max_by("label", F.struct(gain, -F.col("label"))).alias("next")))
-            turn = F.pmod(F.xxhash64("zone", F.lit(cycle)), F.lit(parts)) == part
-            labels = chosen.select("zone", F.when(turn, F.col("next")).otherwise(F.col("now")).alias("label")).checkpoint()
-        score = modularity(edges, labels)
-        if best is not None and score <= best[0] + 1e-6:
+            chosen = (options.join(F.broadcast(held), "label").join(F.broadcast(here), "zone")
+                      .groupBy("zone", "now", "size")
+                      .agg(F.max_by("label", F.struct(gain, -F.col("label"))).alias("next")))
+            turn = F.pmod(F.xxhash64("zone", F.lit(cycle)), F.lit(2)) == half
+            labels = chosen.select("zone", F.when(turn, F.col("next")).otherwise(F.col("now")).alias("label"),
+                                   "size").checkpoint()
+        score = modularity(both, labels)
+        if score < best[0] + least_gain:
             return best[1].select(F.col("zone").cast("int").alias("zone"), F.col("label").cast("int").alias("community"))
         best = (score, labels)
     raise NotConvergedError(f"modularity still grows after {max_cycles} cycles")

@@ -347,12 +347,12 @@ FROM silver_trips GROUP BY ALL
 
 PEAK_TRIPS_UNDER_WAY_SQL = sql.with_silver("""
 SELECT service_type, strftime(day, '%Y-%m-%d') AS date, CAST(max(n) AS BIGINT) AS peak_trips,
-       arg_min(at, (-n, at)) AS peak_at
+       arg_min(instant, row(-n, instant)) AS peak_at
 FROM (
-  SELECT service_type, day, at, sum(change) OVER (PARTITION BY service_type, day ORDER BY at) AS n
+  SELECT service_type, day, instant, sum(change) OVER (PARTITION BY service_type, day ORDER BY instant) AS n
   FROM (
-    SELECT service_type, day, at, sum(change) AS change FROM (
-      SELECT service_type, day, greatest(pickup_datetime, day) AS at, 1 AS change FROM days
+    SELECT service_type, day, instant, sum(change) AS change FROM (
+      SELECT service_type, day, greatest(pickup_datetime, day) AS instant, 1 AS change FROM days
       UNION ALL
       SELECT service_type, day, dropoff_datetime, -1 FROM days
       WHERE dropoff_datetime < day + INTERVAL 1 DAY)
