@@ -94,8 +94,8 @@ def flow_communities(edges: DataFrame, least_gain: float = 0.001, max_cycles: in
     """Communities of zones that trade more trips than their sizes lead to expect.
 
     The two halves of the zones take turns. A zone moves to the community that holds the most of its
-    trips beyond what the sizes of zone and community bring. Cycles go on while modularity grows by
-    ``least_gain``; the best labels are returned. Raises NotConvergedError if it still grows after ``max_cycles``.
+    trips beyond what the sizes of zone and community bring. Cycles go on until two
+    in a row fail to raise modularity by ``least_gain``; the best labels are returned. Raises NotConvergedError if it still grows after ``max_cycles``.
     """
     checkpoint_dir(edges.sparkSession)
     both = (edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
@@ -104,10 +104,10 @@ def flow_communities(edges: DataFrame, least_gain: float = 0.001, max_cycles: in
     labels = both.groupBy(F.col("src").alias("zone")).agg(F.sum("weight").alias("size")).select(
         "zone", F.col("zone").alias("label"), "size").checkpoint()
     total = labels.agg(F.sum("size")).first()[0] or 1.0
-    best = (modularity(both, labels), labels)
+    best, idle = (modularity(both, labels), labels), 0
     for cycle in range(max_cycles):
         for half in range(2):
-            held = labels.groupBy("label").agg(F.sum("size").alias("held"))
+            held = labels.groupBy("label").agg(F.sum("size").alias("held"), F.count("*").alias("n"))
             traded = (both.where("src != dst")
                       .join(F.broadcast(labels.select(F.col("zone").alias("dst"), "label")), "dst")
                       .groupBy(F.col("src").alias("zone"), "label").agg(F.sum("weight").alias("traded")))
@@ -116,14 +116,17 @@ def flow_communities(edges: DataFrame, least_gain: float = 0.001, max_cycles: in
             # A zone doesn't count towards the size of the community that it may stay in.
             others = F.col("held") - F.when(F.col("label") == F.col("now"), F.col("size")).otherwise(0.0)
             gain = F.col("traded") - F.col("size") * others / total
-            chosen = (options.join(F.broadcast(held), "label").join(F.broadcast(here), "zone")
+            # Of two single zones only one may join the other, or they would swap places for ever.
+            allowed = (F.col("n") > 1) | (F.col("label") <= F.col("now"))
+            chosen = (options.join(F.broadcast(held), "label").join(F.broadcast(here), "zone").where(allowed)
                       .groupBy("zone", "now", "size")
                       .agg(F.max_by("label", F.struct(gain, -F.col("label"))).alias("next")))
             turn = F.pmod(F.xxhash64("zone", F.lit(cycle)), F.lit(2)) == half
             labels = chosen.select("zone", F.when(turn, F.col("next")).otherwise(F.col("now")).alias("label"),
                                    "size").checkpoint()
         score = modularity(both, labels)
-        if score < best[0] + least_gain:
+        idle = idle + 1 if score < best[0] + least_gain else 0
+        if idle == 2:
             return best[1].select(F.col("zone").cast("int").alias("zone"), F.col("label").cast("int").alias("community"))
-        best = (score, labels)
+        best = max(best, (score, labels), key=lambda found: found[0])
     raise NotConvergedError(f"modularity still grows after {max_cycles} cycles")
