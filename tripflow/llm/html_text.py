@@ -191,13 +191,16 @@ def main_text(html: str | None) -> str:
         balance.append(content - boilerplate)
     edges, last = [], {}
     for i, b in enumerate(blocks):
-        if i:
+        # Menus, sidebars and the like have clear edges, so they don't draw in what is beside them.
+        kind = (b.boilerplate, b.main)
+        if i and kind == (blocks[i - 1].boilerplate, blocks[i - 1].main):
             before = blocks[i - 1].parents
             near = 0.5 if before[0] == b.parents[0] or before[1] == b.parents[1] else 0.1
             edges.append((i - 1, i, near))
-        if b.parents[1] in last:
-            edges.append((last[b.parents[1]], i, 0.25))
-        last[b.parents[1]] = i
+        place = (b.parents[1], kind)
+        if place in last:
+            edges.append((last[place], i, 0.25))
+        last[place] = i
     content = minimum_cut(balance, edges)
     return "\n".join(b.text for i, b in enumerate(blocks) if i in content)
 

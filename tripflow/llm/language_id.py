@@ -91,7 +91,7 @@ def train_languages(labelled: DataFrame, rows_per_language: int = 2000) -> Langu
     place = [symbols[(grams.gram.to_numpy() >> shift) & 255] for shift in (16, 8, 0)]
     np.add.at(tables, (np.searchsorted(languages, grams.lang), *place), grams.n.to_numpy())
     nats = [_context_nats(t).ravel() for t in tables]
-    return LanguageModel(languages, symbols, np.array(nats, np.float32).reshape(len(languages), -1).T.copy())
+    return LanguageModel(languages, symbols, np.array(nats, np.float32).reshape(len(languages), SYMBOLS ** ORDER).T.copy())
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -19,13 +19,14 @@ from itertools import chain
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED = 300_000
+_REMEMBERED = 200_000
 
 
 class PieceEncoder:
@@ -46,13 +47,27 @@ class PieceEncoder:
         self.texts = {i: p for p, i in self.pieces.items()}
         self.scores = {p: self.library.get_score(i) for p, i in self.pieces.items()}
         self.bytes = {b: self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
+        self.lengths = [len(self.texts.get(i, "")) for i in range(size)]
         self.matcher = ahocorasick.Automaton()
         for piece, i in self.pieces.items():
-            self.matcher.add_word(piece, (len(piece), i))
+            self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.shorter: dict[int, int | None] = {}
+        self.shorter = [self.next_shorter(i) for i in range(size)]
         self.units: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def merge_short(self, text: str) -> list[str]:
+        """The same as ``merge``; quicker for a few characters, slower for many."""
+        parts, score = list(text), self.scores.get
+        while len(parts) > 1:
+            found = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+            best = max(found)
+            if best == -np.inf:
+                break
+            at = found.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts
 
     def merge(self, text: str) -> list[str]:
         """Merge the best-scored neighbours, the leftmost first among equals, until none is left."""
@@ -82,41 +97,45 @@ class PieceEncoder:
         return [p for p in parts if p is not None]
 
     def fits(self, left: int, right: int) -> bool:
-        """Whether ``right`` may follow ``left``."""
-        key = (left, right)
-        if key not in self.pairs:
+        """Whether ``right`` may follow ``left``, or start a text if ``left`` is -1."""
+        if left < 0:
+            right_alone = self.texts[right]
+            fits = self.merge_short(right_alone) == [right_alone]
+        else:
             a, b = self.texts[left], self.texts[right]
-            self.pairs[key] = self.merge(a + b) == [a, b]
-        return self.pairs[key]
+            fits = self.merge_short(a + b) == [a, b]
+        self.pairs[left, right] = fits
+        return fits
 
     def next_shorter(self, piece: int) -> int | None:
         """The longest other piece that ``piece`` starts with."""
-        if piece not in self.shorter:
-            text = self.texts[piece]
-            self.shorter[piece] = next((self.pieces[text[:n]] for n in range(len(text) - 1, 0, -1)
-                                        if text[:n] in self.pieces), None)
-        return self.shorter[piece]
+        text = self.texts.get(piece, "")
+        return next((self.pieces[text[:n]] for n in range(len(text) - 1, 0, -1)
+                     if text[:n] in self.pieces), None)
 
     def walk(self, text: str) -> list[int]:
         """Ids of a text all of whose characters are pieces."""
-        longest = [0] * len(text)
-        for end, (length, piece) in self.matcher.iter(text):
-            longest[end - length + 1] = piece  # longer matches of the same start end later
+        length, pairs, next_shorter = self.lengths, self.pairs, self.shorter
+        longest = [0] * (len(text) + 1)
+        for end, piece in self.matcher.iter(text):
+            longest[end - length[piece] + 1] = piece  # longer matches of the same start end later
         tokens: list[int] = []
         failed = bytearray(len(text) + 1)
-        at, piece = 0, longest[0]
+        at, piece, last = 0, longest[0], -1
         while at < len(text):
-            end = at + len(self.texts[piece])
-            if not failed[end] and (not tokens or self.fits(tokens[-1], piece)):
-                tokens.append(piece)
-                at = end
-                piece = longest[at] if at < len(text) else 0
-                continue
-            shorter = self.next_shorter(piece)
+            end = at + length[piece]
+            if not failed[end]:
+                fits = pairs.get((last, piece))
+                if fits or fits is None and self.fits(last, piece):
+                    tokens.append(piece)
+                    at, last, piece = end, piece, longest[end]
+                    continue
+            shorter = next_shorter[piece]
             if shorter is None:
                 failed[at] = 1
                 shorter = tokens.pop()
-                at -= len(self.texts[shorter])
+                last = tokens[-1] if tokens else -1
+                at -= length[shorter]
             piece = shorter
         return tokens
 
@@ -124,6 +143,8 @@ class PieceEncoder:
         """Ids of a word with the spaces before it. Characters without a piece become bytes; those
         never merge, so they part the text. Runs of spaces, whose pieces all score alike, are
         merged outright."""
+        if self.pieces.keys() >= set(unit):
+            return tuple(self._known(unit))
         ids: list[int] = []
         start = 0
         for i, char in enumerate(unit):
@@ -147,9 +168,11 @@ class PieceEncoder:
             units = (SPACE + text.replace(" ", " " + SPACE)).split(" ")
         known = self.units
         if len(known) > _REMEMBERED:
-            known.clear()
+            # What is still in use moves back from the older half on its next use.
+            self.older, known = known, {}
+            self.units = known
         for unit in set(units).difference(known):
-            known[unit] = self.encode_unit(unit)
+            known[unit] = self.older.get(unit) or self.encode_unit(unit)
         return list(chain.from_iterable(map(known.__getitem__, units)))
 
 
@@ -191,7 +214,9 @@ def decode_ids(tokens: DataFrame, model_path: str, batch_rows: int = 256) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, batch_rows):
                 rows = batch.slice(start, batch_rows)
-                texts = library.decode([ids or [] for ids in rows["ids"].to_pylist()])
+                ids, ends = rows["ids"].flatten().to_numpy().tolist(), np.cumsum(
+                    pc.fill_null(pc.list_value_length(rows["ids"]), 0).to_numpy(zero_copy_only=False)).tolist()
+                texts = library.decode([ids[a:b] for a, b in zip([0, *ends], ends)])
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
                                                  [*rows.schema.names, "text"])
 
