@@ -12,9 +12,9 @@ from __future__ import annotations
 import heapq
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -52,10 +52,12 @@ class PieceEncoder:
         for piece, i in self.pieces.items():
             self.matcher.add_word(piece, i)
         self.matcher.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.shorter = [self.next_shorter(i) for i in range(size)]
-        self.units: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.reach = max(self.lengths)
+        # For each left neighbour, and last for the start of a text: what its ``follower`` is.
+        self.followers: list[dict[int | None, int | None]] = [{} for _ in range(size + 1)]
+        self.units: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge_short(self, text: str) -> list[str]:
         """The same as ``merge``; quicker for a few characters, slower for many."""
@@ -100,12 +102,19 @@ class PieceEncoder:
         """Whether ``right`` may follow ``left``, or start a text if ``left`` is -1."""
         if left < 0:
             right_alone = self.texts[right]
-            fits = self.merge_short(right_alone) == [right_alone]
-        else:
-            a, b = self.texts[left], self.texts[right]
-            fits = self.merge_short(a + b) == [a, b]
-        self.pairs[left, right] = fits
-        return fits
+            return self.merge_short(right_alone) == [right_alone]
+        a, b = self.texts[left], self.texts[right]
+        return self.merge_short(a + b) == [a, b]
+
+    def follower(self, left: int, piece: int | None) -> int | None:
+        """The longest piece that ``piece`` starts with, itself included, that may follow ``left``."""
+        if piece is None:
+            return None
+        known = self.followers[left]
+        if piece not in known:
+            known[piece] = (piece if self.fits(left, piece)
+                            else self.follower(left, self.shorter[piece]))
+        return known[piece]
 
     def next_shorter(self, piece: int) -> int | None:
         """The longest other piece that ``piece`` starts with."""
@@ -113,38 +122,50 @@ class PieceEncoder:
         return next((self.pieces[text[:n]] for n in range(len(text) - 1, 0, -1)
                      if text[:n] in self.pieces), None)
 
+    def longest(self, text: str, at: int) -> int:
+        """The longest piece that starts at ``at``."""
+        return next(self.matcher.iter_long(text[at:at + self.reach]))[1]
+
     def walk(self, text: str) -> list[int]:
         """Ids of a text all of whose characters are pieces."""
-        length, pairs, next_shorter = self.lengths, self.pairs, self.shorter
-        longest = [0] * (len(text) + 1)
-        for end, piece in self.matcher.iter(text):
-            longest[end - length[piece] + 1] = piece  # longer matches of the same start end later
+        length, followers, next_shorter = self.lengths, self.followers, self.shorter
+        # One pass takes the longest piece each time. It tells the longest piece of every start the
+        # walk reaches until it has to take a shorter one; starts off that path are looked up.
+        starts: dict[int, int] = {}
+        at = 0
+        for _, piece in self.matcher.iter_long(text):
+            starts[at] = piece
+            at += length[piece]
         tokens: list[int] = []
-        failed = bytearray(len(text) + 1)
-        at, piece, last = 0, longest[0], -1
-        while at < len(text):
-            end = at + length[piece]
-            if not failed[end]:
-                fits = pairs.get((last, piece))
-                if fits or fits is None and self.fits(last, piece):
-                    tokens.append(piece)
-                    at, last, piece = end, piece, longest[end]
-                    continue
-            shorter = next_shorter[piece]
-            if shorter is None:
-                failed[at] = 1
-                shorter = tokens.pop()
+        failed: set[int] = set()
+        at, piece, last = 0, starts[0], -1
+        while True:
+            fitting = followers[last].get(piece) or self.follower(last, piece)
+            if fitting is None:
+                failed.add(at)
+                piece = tokens.pop()
                 last = tokens[-1] if tokens else -1
-                at -= length[shorter]
-            piece = shorter
-        return tokens
-
-    def encode_unit(self, unit: str) -> tuple[int, ...]:
+                at -= length[piece]
+                continue
+            end = at + length[fitting]
+            if end in failed:
+                # A start whose shortest piece leads nowhere fails itself on the next turn.
+                piece = next_shorter[fitting]
+                continue
+            tokens.append(fitting)
+            if end == len(text):
+                return tokens
+            at, last = end, fitting
+            piece = starts.get(end)
+            if piece is None:
+                piece = starts[end] = self.longest(text, end)
+
+    def encode_unit(self, unit: str) -> list[int]:
         """Ids of a word with the spaces before it. Characters without a piece become bytes; those
         never merge, so they part the text. Runs of spaces, whose pieces all score alike, are
         merged outright."""
         if self.pieces.keys() >= set(unit):
-            return tuple(self._known(unit))
+            return self._known(unit)
         ids: list[int] = []
         start = 0
         for i, char in enumerate(unit):
@@ -152,16 +173,17 @@ class PieceEncoder:
                 ids += self._known(unit[start:i])
                 ids += [self.bytes[b] for b in char.encode()]
                 start = i + 1
-        return tuple(ids + self._known(unit[start:]))
+        return ids + self._known(unit[start:])
 
     def _known(self, text: str) -> list[int]:
         if SPACE * 2 in text:
             return [self.pieces[p] for p in self.merge(text)]
         return self.walk(text) if text else []
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a whole text. Words are remembered as the bytes of their ids, ready to join."""
         if not text:
-            return []
+            return np.empty(0, np.int32)
         if "  " in text or text[0] == " " or text[-1] == " " or SPACE in text:
             units = _UNITS.findall(SPACE + text.replace(" ", SPACE))
         else:
@@ -171,9 +193,13 @@ class PieceEncoder:
             # What is still in use moves back from the older half on its next use.
             self.older, known = known, {}
             self.units = known
-        for unit in set(units).difference(known):
-            known[unit] = self.older.get(unit) or self.encode_unit(unit)
-        return list(chain.from_iterable(map(known.__getitem__, units)))
+        found = list(map(known.get, units))
+        for i, ids in enumerate(found):
+            if ids is None:
+                unit = units[i]
+                ids = known.get(unit) or self.older.get(unit)
+                found[i] = known[unit] = ids or array("i", self.encode_unit(unit)).tobytes()
+        return np.frombuffer(b"".join(found), np.int32)
 
 
 @lru_cache(maxsize=1)
@@ -195,7 +221,7 @@ def encode_texts(docs: DataFrame, model_path: str, batch_rows: int = 256) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, batch_rows):
                 rows = batch.slice(start, batch_rows)
-                ids = [np.array(encoder.encode(t or ""), np.int32) for t in rows["text"].to_pylist()]
+                ids = [encoder.encode(t or "") for t in rows["text"].to_pylist()]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], ["doc_id", "ids"])
