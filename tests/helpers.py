@@ -10,7 +10,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-RAW_TABLES = ("yellow_trips", "green_trips", "fhvhv_trips", "fhv_trips", "customer_orders")
+RAW_TABLES = ("yellow_trips", "yellow_trips_next", "green_trips", "fhvhv_trips", "fhv_trips",
+              "customer_orders")
 
 
 def duck(input_dir: str) -> duckdb.DuckDBPyConnection:

@@ -35,6 +35,12 @@ def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace"
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     tagged = tag_file_period(raw)
     tables.check_columns(spark, tagged, path, schemas.PERIOD_COLUMNS, fmt)
+    store_tagged(spark, tagged, path, mode, fmt)
+
+
+def store_tagged(spark: SparkSession, tagged: DataFrame, path: str, mode: str = "replace",
+                 fmt: str = "parquet") -> None:
+    """Store rows that carry their file period and whose columns have been checked."""
     resent, resent_path = tagged.where(F.col("year").isNull()), path.rstrip("/") + "_resent"
     has_resent = not resent.isEmpty()
     if mode == "append":
