@@ -26,6 +26,16 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_story_beside_a_small_article():
+    story = [f"Part {i} of the story " + "tells more of it " * 10 for i in range(6)]
+    page = ("<article><a href=x><h2>Another story</h2><p>Read it here</a></article><div><h1>The story</h1>"
+            + "".join(f"<p>{p}</p>" for p in story) + "</div>")
+    assert html_text.main_text(page).split("\n") == ["The story", *map(str.strip, story)]
+    # An article that holds most of the text still leaves out what stands beside it.
+    page = "<div>Welcome to the site</div><article>" + "".join(f"<p>{p}</p>" for p in story) + "</article>"
+    assert html_text.main_text(page).split("\n") == [*map(str.strip, story)]
+
+
 def test_minimum_cut_against_all_labellings():
     balance, edges = [3.0, -1.0, 0.5, -4.0, 1.0], [(0, 1, 1.5), (1, 2, 1.0), (2, 3, 0.7), (3, 4, 2.0), (1, 4, 0.2)]
 

@@ -182,22 +182,24 @@ def main_text(html: str | None) -> str:
     reader.close()
     reader.end_block()
     blocks = reader.blocks
-    has_main = any(b.main and not b.boilerplate for b in blocks)
+    linked = [b.link_chars / len(b.text) for b in blocks]
+    # <article> and <main> count for as much as they hold of the page's text: a teaser may be one too.
+    inside = sum(b.words for b in blocks if b.main and not b.boilerplate)
+    outside = sum(b.words * max(0.0, 1 - link) for b, link in zip(blocks, linked) if not b.main and not b.boilerplate)
+    trust = inside / (inside + outside) if inside else 0.0
     balance = []
-    for b in blocks:
-        content = 0.5 + min(2.0, b.words / 20) + 4.0 * b.main
-        boilerplate = (0.4 + 2.0 * b.link_chars / len(b.text) * (not b.main)
-                       + 12.0 * b.boilerplate + 4.0 * (has_main and not b.main))
+    for b, link in zip(blocks, linked):
+        content = 0.5 + min(2.0, b.words / 20) + 4.0 * trust * b.main
+        boilerplate = 0.4 + 2.0 * link * (1 - trust * b.main) + 12.0 * b.boilerplate + 4.0 * trust * (not b.main)
         balance.append(content - boilerplate)
     edges, last = [], {}
     for i, b in enumerate(blocks):
         # Menus, sidebars and the like have clear edges, so they don't draw in what is beside them.
-        kind = (b.boilerplate, b.main)
-        if i and kind == (blocks[i - 1].boilerplate, blocks[i - 1].main):
+        if i and b.boilerplate == blocks[i - 1].boilerplate:
             before = blocks[i - 1].parents
             near = 0.5 if before[0] == b.parents[0] or before[1] == b.parents[1] else 0.1
             edges.append((i - 1, i, near))
-        place = (b.parents[1], kind)
+        place = (b.parents[1], b.boilerplate)
         if place in last:
             edges.append((last[place], i, 0.25))
         last[place] = i
