@@ -36,6 +36,15 @@ def test_story_beside_a_small_article():
     assert html_text.main_text(page).split("\n") == [*map(str.strip, story)]
 
 
+def test_names_inside_an_article():
+    long = "How to look for a word in a long list of sorted words " * 3
+    page = ("<article><header class='entry-header'><h1>Title</h1></header><h2 class='section-header'>Part</h2>"
+            f"<p>{long}</p><section id='search'><h2>Search</h2><p>{long}</p></section>"
+            "<div class='share'><a href=x>Share</a> <a href=y>Send</a></div>"
+            "<ul class='related'><li><a href=z>Another story</a></ul><div class='newsletter'>Sign up</div></article>")
+    assert html_text.main_text(page).split("\n") == ["Title", "Part", long.strip(), "Search", long.strip()]
+
+
 def test_minimum_cut_against_all_labellings():
     balance, edges = [3.0, -1.0, 0.5, -4.0, 1.0], [(0, 1, 1.5), (1, 2, 1.0), (2, 3, 0.7), (3, 4, 2.0), (1, 4, 0.2)]
 

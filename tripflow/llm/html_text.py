@@ -32,6 +32,10 @@ BOILERPLATE_NAMES = frozenset(
     "contentinfo cookie cookies disclaimer footer form header masthead menu menubar modal nav navbar "
     "navigation newsletter notice notices pagination popup promo related reply replies search share "
     "sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those that may as well name the topic or the layout of a part of an article.
+DOUBTFUL_NAMES = frozenset(
+    "banner form menu notice notices related search share sharing social widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words that say an element only wraps or lacks what its other words name.
 WRAPPER_NAMES = frozenset("has with without no main content page wrapper container layout article".split())
 _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
@@ -43,23 +47,27 @@ class Block:
     words: int
     link_chars: int
     boilerplate: bool
+    doubtful: bool
     main: bool
     parents: tuple[int, int]
 
 
 class _Element:
-    __slots__ = ("tag", "number", "hidden", "boilerplate", "main")
+    __slots__ = ("tag", "number", "hidden", "boilerplate", "doubtful", "main")
 
-    def __init__(self, tag: str, number: int, hidden: bool, boilerplate: bool, main: bool):
-        self.tag, self.number, self.hidden, self.boilerplate, self.main = tag, number, hidden, boilerplate, main
+    def __init__(self, tag: str, number: int, hidden: bool, boilerplate: bool, doubtful: bool, main: bool):
+        self.tag, self.number, self.hidden, self.main = tag, number, hidden, main
+        self.boilerplate, self.doubtful = boilerplate, doubtful
 
 
-def _named_boilerplate(attributes: dict) -> bool:
+def _boilerplate_names(attributes: dict) -> set[str]:
+    """The listed words in an element's names, but for names that also say it is a wrapper."""
+    found = set()
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''} {attributes.get('role') or ''}".split():
         words = {w.lower() for w in _NAME.findall(name)}
-        if words & BOILERPLATE_NAMES and not words & WRAPPER_NAMES:
-            return True
-    return False
+        if not words & WRAPPER_NAMES:
+            found |= words & BOILERPLATE_NAMES
+    return found
 
 
 class BlockReader(HTMLParser):
@@ -68,7 +76,7 @@ class BlockReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [_Element("", 0, False, False, False)]
+        self.open = [_Element("", 0, False, False, False, False)]
         self.elements = 0
         self.parts: list[str] = []
         self.links = self.link_chars = 0
@@ -79,7 +87,7 @@ class BlockReader(HTMLParser):
             around = [e.number for e in self.open[-8:] if e.tag not in INLINE]
             here = self.open[-1]
             self.blocks.append(Block(" ".join(words), len(words), self.link_chars, here.boilerplate,
-                                     here.main, (around[-1] if around else 0, around[-2] if len(around) > 1 else 0)))
+                                     here.doubtful, here.main, (around[-1] if around else 0, around[-2] if len(around) > 1 else 0)))
         self.parts, self.link_chars = [], 0
 
     def close_up_to(self, tags: tuple[str, ...], within: frozenset = frozenset()) -> None:
@@ -113,11 +121,16 @@ class BlockReader(HTMLParser):
         self.elements += 1
         self.links += tag == "a"
         page_header = tag == "header" and not outer.main
-        named = tag not in ("html", "body", "main") and attributes and _named_boilerplate(attributes)
+        named = _boilerplate_names(attributes) if attributes and tag not in ("html", "body", "main") else set()
+        doubtful = False
+        if outer.main:
+            # An article's own header holds its title, and a heading is named after its topic.
+            doubtful = bool(named & DOUBTFUL_NAMES) and tag not in HEADINGS
+            named = named - DOUBTFUL_NAMES - {"header"}
         self.open.append(_Element(
             tag, self.elements, outer.hidden or tag in HIDDEN or "hidden" in attributes or "display:none" in style,
             outer.boilerplate or tag in BOILERPLATE or page_header or bool(named),
-            outer.main or tag in MAIN))
+            outer.doubtful or doubtful, outer.main or tag in MAIN))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes nothing but void elements
@@ -189,17 +202,21 @@ def main_text(html: str | None) -> str:
     trust = inside / (inside + outside) if inside else 0.0
     balance = []
     for b, link in zip(blocks, linked):
-        content = 0.5 + min(2.0, b.words / 20) + 4.0 * trust * b.main
-        boilerplate = 0.4 + 2.0 * link * (1 - trust * b.main) + 12.0 * b.boilerplate + 4.0 * trust * (not b.main)
+        # A doubtful name takes the article's bonus away, so length, links and neighbours decide.
+        bonus = trust * (b.main and not b.doubtful)
+        content = 0.5 + min(2.0, b.words / 20) + 4.0 * bonus
+        boilerplate = (0.4 + 2.0 * link * (1 - bonus) + 0.6 * b.doubtful
+                       + 12.0 * b.boilerplate + 4.0 * trust * (not b.main))
         balance.append(content - boilerplate)
     edges, last = [], {}
     for i, b in enumerate(blocks):
         # Menus, sidebars and the like have clear edges, so they don't draw in what is beside them.
-        if i and b.boilerplate == blocks[i - 1].boilerplate:
+        kind = (b.boilerplate, b.doubtful)
+        if i and kind == (blocks[i - 1].boilerplate, blocks[i - 1].doubtful):
             before = blocks[i - 1].parents
             near = 0.5 if before[0] == b.parents[0] or before[1] == b.parents[1] else 0.1
             edges.append((i - 1, i, near))
-        place = (b.parents[1], b.boilerplate)
+        place = (b.parents[1], kind)
         if place in last:
             edges.append((last[place], i, 0.25))
         last[place] = i
