@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 import sentencepiece
@@ -87,6 +88,21 @@ def test_unlabelled_rows_teach_nothing(spark):
     assert quality.score_quality(docs, blank).count() == 2
 
 
+def test_quality_threshold_keeps_the_shares_of_the_labels(spark):
+    rng = random.Random(4)
+
+    def text(digits):
+        return " ".join(str(rng.randrange(100, 999)) if rng.random() < digits else rng.choice("abcdefgh") * 3
+                        for _ in range(60))
+
+    # The shares of numbers overlap, so no threshold parts the labels.
+    rows = [(i, text(rng.gauss(0.5 if i % 8 == 0 else 0.4, 0.1)), int(i % 8 != 0)) for i in range(1600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for rows_per_label in (200, 5000):
+        scored = quality.score_quality(docs, quality.train_quality(docs, rows_per_label))
+        assert abs(scored.where("predicted = 0").count() - 200) <= 1
+
+
 def test_fingerprints(spark):
     words = [f"w{i}" for i in range(300)]
     texts = {"same": words, "edited": words[:290] + ["x"] * 10, "moved": words[150:] + words[:150],

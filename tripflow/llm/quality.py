@@ -2,8 +2,8 @@
 
 In the Bradley-Terry model the better text of a pair wins with a chance that grows with the
 difference of two scores. With scores linear in a text's features, that is a logistic regression on
-feature differences. A text passes if its score lies above the quantile that parts the labelled
-sample in the shares of its labels.
+feature differences, fitted to a sample. A text passes if its score lies above the quantile that parts
+all labelled texts in the shares of their labels.
 """
 
 from __future__ import annotations
@@ -70,14 +70,19 @@ def _featured(docs: DataFrame, extra: list[str]) -> DataFrame:
 
 
 def train_quality(labelled: DataFrame, rows_per_label: int = 5000, rivals: int = 8) -> QualityModel:
-    """Learn from ``text`` and ``quality`` (1 better than 0) of about ``rows_per_label`` rows of each.
+    """Learn from ``text`` and ``quality`` (1 better than 0).
 
-    Each better text of the sample meets ``rivals`` worse ones. Rows without a label are left out.
+    The weights come from about ``rows_per_label`` rows of each label, the threshold from all. Each
+    better text of the sample meets ``rivals`` worse ones. Rows without a label are left out.
     Without both labels there is nothing to learn, and every text gets the same score.
     """
-    sample = staged(_featured(sample_per_label(
-        labelled.where("quality IN (0, 1)").select("doc_id", "text", "quality"), "quality", rows_per_label),
-        ["doc_id", "quality"]), "quality_sample")
+    return _fit(_featured(labelled.where("quality IN (0, 1)"), ["doc_id", "quality"]), rows_per_label, rivals)
+
+
+def _fit(measured: DataFrame, rows_per_label: int = 5000, rivals: int = 8) -> QualityModel:
+    """``train_quality`` from ``doc_id``, ``quality`` and ``features``."""
+    everything = staged(measured, "quality_features")
+    sample = staged(sample_per_label(everything, "quality", rows_per_label), "quality_sample")
     stats = sample.select("quality", *[F.col("features")[i].alias(f"f{i}") for i in range(9)]).toPandas()
     values, good = stats.drop(columns="quality").to_numpy(), stats.quality.to_numpy() == 1
     if good.all() or not good.any():
@@ -98,9 +103,12 @@ def train_quality(labelled: DataFrame, rows_per_label: int = 5000, rivals: int =
     fitted = LogisticRegression(fitIntercept=False, standardization=False, regParam=1e-3,
                                 maxIter=50).fit(staged(duels.select("label", "features"), "duels"))
     weights, center = fitted.coefficients.toArray() / scale, values.mean(axis=0)
-    scores = np.sort((values - center) @ weights)
-    worse = int((~good).sum())
-    return QualityModel(center, weights, float(scores[worse - 1:worse + 1].mean()))
+    score = sum((F.col("features")[i] - float(c)) * float(w) for i, (c, w) in enumerate(zip(center, weights)))
+    worse, rows = everything.agg(F.count_if(F.col("quality") == 0), F.count("*")).first()
+    # The scores on both sides of the cut; exact up to 100,000 rows, then off by 1 in 100,000 at most.
+    beside = everything.agg(F.percentile_approx(
+        score, [(worse - 0.5) / rows, (worse + 0.5) / rows], 100_000)).first()[0]
+    return QualityModel(center, weights, sum(beside) / 2)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -122,6 +130,7 @@ def quality_scores(spark, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = (spark.read.parquet(f"{sf_dir}/labels.parquet").where(fold(3) != 1)
               .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
-              .where("quality = most").drop("most"))
-    found = score_quality(docs, train_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+              .where("quality = most AND quality IN (0, 1)").drop("most"))
+    # Texts are measured where they are read, so only their features travel to the labels.
+    found = score_quality(docs, _fit(_featured(docs, ["doc_id"]).join(labels, "doc_id")))
     return found.select("doc_id", F.coalesce(fold(3) == 1, F.lit(False)).alias("held_out"), "score", "predicted")
