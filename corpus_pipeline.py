@@ -1,6 +1,6 @@
 """From raw documents to training tokens, one stored table after the other.
 
-Drops texts in no known language, exact copies and near copies, repeats or leaves out documents so
+Drops texts in no language, exact copies and near copies, repeats or leaves out documents so
 that the sources reach their weights, and encodes what is left. Each stage is stored in the
 cluster's checkpoint folder before the next one reads it, so a failure costs one stage.
 
@@ -23,7 +23,8 @@ from tripflow.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the labelled documents have."""
+    """Documents whose text has a letter, which puts it in one of the languages of the labelled ones;
+    null texts and those of digits and marks alone go."""
     return drop_unknown_languages(docs, train_languages(docs))
 
 

@@ -83,7 +83,8 @@ def test_unlabelled_rows_teach_nothing(spark):
     assert {r.lang_pred for r in language_id.identify_languages(docs, model).collect()} == {"und"}
     known = language_id.train_languages(docs.withColumn("lang", F.lit("en")))
     rows = spark.createDataFrame([(1, "12 34", None, None), (2, None, None, None), (3, "text", None, None)], DOCS)
-    assert [r.doc_id for r in language_id.drop_unknown_languages(rows, known).collect()] == [3]
+    for learned in (known, model):
+        assert [r.doc_id for r in language_id.drop_unknown_languages(rows, learned).collect()] == [3]
     blank = quality.train_quality(docs.withColumn("quality", F.lit(None).cast("int")))
     assert quality.score_quality(docs, blank).count() == 2
 

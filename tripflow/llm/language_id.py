@@ -25,6 +25,10 @@ SYMBOLS = 64
 UNKNOWN = "und"
 
 
+def has_letters(texts: list[str | None]) -> np.ndarray:
+    return np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -48,7 +52,7 @@ class LanguageModel:
         costs = self.costs([t or "" for t in texts])
         best = costs.argmin(axis=1)
         sure = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
-        written = np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
+        written = has_letters(texts)
         return ([self.languages[b] if w else UNKNOWN for b, w in zip(best, written)],
                 np.where(written, sure, 0.0))
 
@@ -109,11 +113,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without the rows whose text is in no language; all columns stay."""
+    """``docs`` without the rows whose text is in no language: null, or without a letter.
+
+    Any other text is in the likeliest of the languages that ``model`` knows and stays, however
+    unlikely that one is. If ``model`` knows none, each text with a letter stays too. All columns stay.
+    """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, _ = model.predict(batch["text"].to_pylist())
-            yield batch.filter(pa.array([lang != UNKNOWN for lang in languages], pa.bool_()))
+            texts = batch["text"].to_pylist()
+            known = [lang != UNKNOWN for lang in model.predict(texts)[0]] if model.languages else has_letters(texts)
+            yield batch.filter(pa.array(known, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
 
