@@ -98,6 +98,14 @@ def test_sketches_merge_and_tell_likely_pairs():
     assert near_dedup.likely_similar(whole, 3000, others, np.array([2700, 1600])).tolist() == [True, False]
 
 
+def test_half_of_the_registers_are_enough_to_compare():
+    mine = np.full(96, 9000, "<u2")
+    other = mine.copy()
+    other[:23] += 50
+    other[23:46] -= 50
+    assert near_dedup.likely_similar(mine, 500, other[None], np.array([500])).all()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}

@@ -26,8 +26,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: Two sets with three quarters in common miss each other in all bands once in 40 million pairs.
 BANDS, BAND_REGISTERS = 32, 3
-#: Pairs whose most likely similarity is lower than this are not compared: 4.5 standard errors.
-LIKELY = 0.55
+#: Pairs whose most likely similarity is lower than this are not compared: 6.8 standard errors.
+LIKELY = 0.45
 #: Registers count in steps of a factor BASE from 1 / RATE on.
 BASE, RATE = 1.001, 20.0
 
