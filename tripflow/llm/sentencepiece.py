@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-_REMEMBERED = 200_000
+#: What an encoder remembers at most: bytes of words, each with what an entry takes, and pairs of pieces.
+_WORD_BYTES, _MOST_PAIRS, _ENTRY_BYTES = 24 << 20, 400_000, 100
 
 
 class PieceEncoder:
@@ -56,8 +57,13 @@ class PieceEncoder:
         self.reach = max(self.lengths)
         # For each left neighbour, and last for the start of a text: what its ``follower`` is.
         self.followers: list[dict[int | None, int | None]] = [{} for _ in range(size + 1)]
+        self.pairs = 0
+        self.forget_words()
+
+    def forget_words(self) -> None:
         self.units: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def merge_short(self, text: str) -> list[str]:
         """The same as ``merge``; quicker for a few characters, slower for many."""
@@ -112,8 +118,13 @@ class PieceEncoder:
             return None
         known = self.followers[left]
         if piece not in known:
-            known[piece] = (piece if self.fits(left, piece)
-                            else self.follower(left, self.shorter[piece]))
+            found = piece if self.fits(left, piece) else self.follower(left, self.shorter[piece])
+            self.pairs += 1
+            if self.pairs > _MOST_PAIRS:
+                self.pairs = 0
+                for pairs in self.followers:
+                    pairs.clear()
+            known[piece] = found
         return known[piece]
 
     def next_shorter(self, piece: int) -> int | None:
@@ -189,16 +200,17 @@ class PieceEncoder:
         else:
             units = (SPACE + text.replace(" ", " " + SPACE)).split(" ")
         known = self.units
-        if len(known) > _REMEMBERED:
+        if self.held > _WORD_BYTES:
             # What is still in use moves back from the older half on its next use.
             self.older, known = known, {}
-            self.units = known
+            self.units, self.held = known, 0
         found = list(map(known.get, units))
         for i, ids in enumerate(found):
             if ids is None:
                 unit = units[i]
                 ids = known.get(unit) or self.older.get(unit)
-                found[i] = known[unit] = ids or array("i", self.encode_unit(unit)).tobytes()
+                found[i] = known[unit] = ids = ids or array("i", self.encode_unit(unit)).tobytes()
+                self.held += len(unit) + len(ids) + _ENTRY_BYTES
         return np.frombuffer(b"".join(found), np.int32)
 
 
@@ -207,6 +219,11 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
+@lru_cache(maxsize=1)
+def _decoder(model: bytes) -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def encode_texts(docs: DataFrame, model_path: str, batch_rows: int = 256) -> DataFrame:
     """``doc_id`` and the token ``ids`` of each whole ``text``; null and empty texts have none.
 
@@ -221,10 +238,12 @@ def encode_texts(docs: DataFrame, model_path: str, batch_rows: int = 256) -> Dat
         for batch in batches:
             for start in range(0, batch.num_rows, batch_rows):
                 rows = batch.slice(start, batch_rows)
-                ids = [encoder.encode(t or "") for t in rows["text"].to_pylist()]
+                ids = [encoder.encode(t.as_py() or "") for t in rows["text"]]
                 offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], ["doc_id", "ids"])
+        # The process goes on with other tasks, which may need the memory.
+        encoder.forget_words()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         encode, "doc_id long, ids array<int>")
@@ -236,7 +255,7 @@ def decode_ids(tokens: DataFrame, model_path: str, batch_rows: int = 256) -> Dat
         model = file.read()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = _encoder(model).library
+        library = _decoder(model)
         for batch in batches:
             for start in range(0, batch.num_rows, batch_rows):
                 rows = batch.slice(start, batch_rows)
