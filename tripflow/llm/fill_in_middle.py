@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import slices
+
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: Of 100 documents, so many are rearranged, and of 100 of those, so many start with the suffix.
 REARRANGED, SUFFIX_FIRST = 90, 20
@@ -125,7 +127,7 @@ def rearrange(docs: DataFrame, seed: int = 1, batch_bytes: int = 4 << 20) -> Dat
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summaries, rows, held = ChunkSummaries(), [], 0
-        for batch in batches:
+        for batch in slices(batches):
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
                 ends, counts = summaries.index(data)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import slices
 from tripflow.llm.sampling import fold, sample_per_label
 from tripflow.llm.staging import staged
 
@@ -137,7 +138,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     row. A text that is null or has no letter is ``und`` with score 0, as is all if ``model`` knows no
     language. An empty table gives an empty one."""
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.predict(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "score": pa.array([sure for _, sure in found], pa.float64()),
@@ -157,7 +158,7 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return model.predict(text)[0] != UNKNOWN if model.languages else has_letters(text or "")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield batch.filter(pa.array([known(text.as_py()) for text in batch["text"]], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

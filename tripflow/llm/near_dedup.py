@@ -12,10 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import slices
 from tripflow.llm.components import connected_components
 from tripflow.llm.exchange import distinct
 from tripflow.llm.staging import staged
@@ -74,19 +76,27 @@ def likely_similar(mine: np.ndarray, size: int, others: np.ndarray, sizes: np.nd
     return equal * (v * p_slope + u * q_slope) / (1 - p - q) >= falls
 
 
-def link_similar(sets: list[np.ndarray], registers: np.ndarray) -> list[tuple[int, int]]:
+def _numbered(items: np.ndarray, chunk: int = 1 << 18) -> tuple[np.ndarray, int]:
+    """``items`` as numbers from 0 on, equal for equal ones, and how many differ."""
+    known = distinct(items)[0]
+    cells = np.empty(len(items), np.int32)
+    for start in range(0, len(items), chunk):
+        cells[start:start + chunk] = np.searchsorted(known, items[start:start + chunk])
+    return cells, len(known)
+
+
+def link_similar(items: np.ndarray, sizes: np.ndarray, registers: np.ndarray) -> list[tuple[int, int]]:
     """Links that join all sets reachable from each other, one fewer than each group's size.
 
+    ``items`` holds the sets one after the other, ``sizes`` their lengths.
+
     The search goes from a set to all similar ones not reached yet, so most pairs of a large group
     are never compared, and none that could join two groups is left out.
     """
-    sizes = np.array([len(s) for s in sets])
-    cells = np.concatenate(sets)
-    known = distinct(cells)[0]
-    cells = np.searchsorted(known, cells)
+    cells, different = _numbered(items)
     starts = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(len(known), bool)
-    left, links = np.arange(len(sets)), []
+    marked = np.zeros(different, bool)
+    left, links = np.arange(len(sizes)), []
     while len(left) > 1:
         reached, left = [left[0]], left[1:]
         while reached and len(left):
@@ -108,7 +118,7 @@ def link_similar(sets: list[np.ndarray], registers: np.ndarray) -> list[tuple[in
 def _sketches(docs: DataFrame, with_sets: bool) -> DataFrame:
     """``doc_id``, the set's size, digest and registers, and if wanted the set itself."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(t) for t in batch["text"].cast(pa.binary()).to_pylist()]
             columns = {"doc_id": batch["doc_id"],
                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
@@ -157,9 +167,11 @@ def _links(docs: DataFrame, sets: DataFrame, bucket_items: int) -> DataFrame:
 
     def compare(rows: pa.Table) -> pa.Table:
         names = rows["set_id"].to_pylist()
-        items = [np.frombuffer(s, np.uint64) for s in rows["items"].to_pylist()]
+        sets = rows["items"].combine_chunks()
+        sizes = pc.binary_length(sets).to_numpy() // 8
+        items = np.frombuffer(sets.buffers()[2], np.uint64)[np.frombuffer(sets.buffers()[1], np.int32)[sets.offset] // 8:]
         registers = np.frombuffer(b"".join(rows["registers"].to_pylist()), "<u2").reshape(-1, _REGISTERS)
-        links = link_similar(items, registers)
+        links = link_similar(items[:sizes.sum()], sizes.astype(np.int64), registers)
         return pa.table({"a": pa.array([names[i] for i, _ in links], pa.binary()),
                          "b": pa.array([names[j] for _, j in links], pa.binary())})
 

@@ -24,6 +24,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import slices
+
 SPACE = "▁"
 _UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: What an encoder remembers at most: bytes of words, each with what an entry takes, and pairs of pieces.
@@ -235,13 +237,11 @@ def encode_texts(docs: DataFrame, model_path: str, batch_rows: int = 256) -> Dat
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                rows = batch.slice(start, batch_rows)
-                ids = [encoder.encode(t.as_py() or "") for t in rows["text"]]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], ["doc_id", "ids"])
+        for rows in slices(batches, batch_rows):
+            ids = [encoder.encode(t.as_py() or "") for t in rows["text"]]
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], lists], ["doc_id", "ids"])
         # The process goes on with other tasks, which may need the memory.
         encoder.forget_words()
 
@@ -256,14 +256,12 @@ def decode_ids(tokens: DataFrame, model_path: str, batch_rows: int = 256) -> Dat
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = _decoder(model)
-        for batch in batches:
-            for start in range(0, batch.num_rows, batch_rows):
-                rows = batch.slice(start, batch_rows)
-                ids, ends = rows["ids"].flatten().to_numpy().tolist(), np.cumsum(
-                    pc.fill_null(pc.list_value_length(rows["ids"]), 0).to_numpy(zero_copy_only=False)).tolist()
-                texts = library.decode([ids[a:b] for a, b in zip([0, *ends], ends)])
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
-                                                 [*rows.schema.names, "text"])
+        for rows in slices(batches, batch_rows):
+            ids, ends = rows["ids"].flatten().to_numpy().tolist(), np.cumsum(
+                pc.fill_null(pc.list_value_length(rows["ids"]), 0).to_numpy(zero_copy_only=False)).tolist()
+            texts = library.decode([ids[a:b] for a, b in zip([0, *ends], ends)])
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())],
+                                             [*rows.schema.names, "text"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
     return tokens.mapInArrow(decode, f"{fields}, text string")
