@@ -17,6 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tripflow.sources import files
+from tripflow.sources.packing import finish_packing
+
 
 class SchemaMismatchError(ValueError):
     """Incoming columns differ from the stored table's columns."""
@@ -29,12 +32,14 @@ class OverlappingPathError(ValueError):
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet") -> DataFrame:
     """A stored table with its declared schema; partition values keep their declared types."""
+    finish_replacement(spark, path)
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
 def stored_schema(spark: SparkSession, path: str, partition_cols: Sequence[str] = (),
                   fmt: str = "parquet") -> T.StructType | None:
     """Data columns of the table stored at ``path``, or None when nothing is stored yet."""
+    finish_replacement(spark, path)
     try:
         schema = spark.read.format(fmt).load(path).schema
     except AnalysisException as error:
@@ -96,6 +101,7 @@ def refuse_overlap(target: str, inputs: Iterable[str]) -> None:
 def replace_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                        fmt: str = "parquet") -> None:
     """Replace the partitions present in ``df``; every other stored partition stays."""
+    finish_packing(df.sparkSession, path)
     (df.write.format(fmt).mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
@@ -127,11 +133,31 @@ def append_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
 
 def overwrite_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
                     fmt: str = "parquet") -> None:
-    """Replace the whole table, dropping partitions the new data does not have."""
+    """Replace the whole table, dropping partitions the new data does not have.
+
+    The new table is written in full beside the old one, then the two trade places by renaming, so a
+    write that stops half-way leaves the old table as it was. The old contents stay in ``<path>_spare``
+    until the next replacement.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    finish_packing(spark, path)
+    finish_replacement(spark, path)
     writer = df.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    writer.save(path)
+    writer.save(f"{path}_spare")
+    files.move(spark, path, f"{path}_leaving")
+    files.move(spark, f"{path}_spare", path)
+    files.move(spark, f"{path}_leaving", f"{path}_spare")
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Do the renames that a stopped ``overwrite_table`` left undone."""
+    path = path.rstrip("/")
+    if files.exists(spark, f"{path}_leaving"):
+        if not files.exists(spark, path):
+            files.move(spark, f"{path}_spare", path)
+        files.move(spark, f"{path}_leaving", f"{path}_spare")
 
 
 def balanced(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
