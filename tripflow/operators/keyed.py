@@ -9,6 +9,7 @@ row per partition, never a group gathered in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,10 @@ def rejected_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     keys = list(keys)
     cols = df.columns
-    missing = (df.where(F.greatest(*[F.col(k).isNull() for k in keys]) if len(keys) > 1
-                        else F.col(keys[0]).isNull())
-               .withColumn("reason", F.lit("missing_key")))
+    # NaN is no key either; drop_null_keys drops both.
+    gone = [F.col(k).isNull() | F.isnan(k) if kind in ("float", "double") else F.col(k).isNull()
+            for k, kind in df.select(*keys).dtypes]
+    missing = df.where(reduce(lambda a, b: a | b, gone)).withColumn("reason", F.lit("missing_key"))
     counted = drop_null_keys(df, keys).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     survivors = dedupe_by_key(df, keys).select(
         *keys, F.struct(*[c for c in cols if c not in keys]).alias("_kept"))

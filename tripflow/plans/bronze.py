@@ -5,7 +5,8 @@ rerun after a stop part-way, leaves each month exactly once. Files whose name gi
 (re-sent files) share one partition; there the incoming files replace the stored rows of the same
 files and rows of other files stay. ``mode="append"`` adds the rows again instead, as a plain
 daily append would. Either way the incoming columns are compared with the stored table before
-anything is written. Rows of re-sent files are also kept beside the table, a partition for each file,
+anything is written. A changed layout (wider whole numbers, added columns) is taken only when asked
+for; files in an older layout of the table always fit. Rows of re-sent files are also kept beside the table, a partition for each file,
 so that their shared partition is never the only copy of rows that a load reads and rewrites.
 
 No shuffle is needed: the rows of one raw file are stored together, so each task writes the
@@ -16,26 +17,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow import schemas
 from tripflow.feeds import SERVICES
 from tripflow.operators.bronze import tag_file_period
 from tripflow.plans.inputs import raw_feed
 from tripflow.session import Lake
-from tripflow.sources import tables
+from tripflow.sources import layouts, tables
 from tripflow.sources.tables import SchemaMismatchError
 
 MODES = ("replace", "append")
 
 
 def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace",
-           fmt: str = "parquet") -> None:
+           fmt: str = "parquet", allow_change: bool = False) -> None:
     """Tag ``raw`` with its file period and store it in the Bronze table at ``path``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    tagged = tag_file_period(raw)
-    tables.check_columns(spark, tagged, path, schemas.PERIOD_COLUMNS, fmt)
-    store_tagged(spark, tagged, path, mode, fmt)
+    stored = current_layout(spark, path, fmt)
+    layout = layout_for(spark, raw, path, fmt, allow_change)
+    if allow_change and (stored is None or layout.simpleString() != stored.simpleString()):
+        layouts.record_layout(spark, path, layout)
+    store_tagged(spark, tag_file_period(layouts.aligned(raw, layout)), path, mode, fmt)
+
+
+def current_layout(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
+    """Data columns of the Bronze table at ``path``: as last recorded, else as stored."""
+    return layouts.recorded_layout(spark, path) or tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS, fmt)
+
+
+def layout_for(spark: SparkSession, raw: DataFrame, path: str, fmt: str = "parquet",
+               allow_change: bool = False) -> T.StructType:
+    """The layout in which the Bronze table at ``path`` can take ``raw``; SchemaMismatchError, before
+    anything is written, if it can't or may not."""
+    if not allow_change and layouts.recorded_layout(spark, path) is None:
+        tables.check_columns(spark, raw, path, schemas.PERIOD_COLUMNS, fmt)
+        return raw.schema
+    return layouts.layout_with(spark, path, current_layout(spark, path, fmt), raw.schema, allow_change)
 
 
 def store_tagged(spark: SparkSession, tagged: DataFrame, path: str, mode: str = "replace",
@@ -56,7 +75,9 @@ def store_tagged(spark: SparkSession, tagged: DataFrame, path: str, mode: str =
 
 
 def read_bronze(spark: SparkSession, path: str, service: str, fmt: str = "parquet") -> DataFrame:
-    return tables.read_table(spark, path, schemas.bronze_schema(schemas.RAW_SCHEMAS[service]), fmt)
+    """A service's Bronze table, all files in its current layout."""
+    layout = layouts.recorded_layout(spark, path) or schemas.RAW_SCHEMAS[service]
+    return tables.read_table(spark, path, schemas.bronze_schema(layout), fmt)
 
 
 def ingest_all(spark: SparkSession, raw: dict[str, DataFrame], lake: Lake,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tripflow import schemas
-from tripflow.plans.gold import publish_gold
+from tripflow.plans.gold import publish_gold, read_gold
 from tripflow.plans.inputs import silver_plan
 from tripflow.session import Lake
 
@@ -21,6 +21,11 @@ from tripflow.session import Lake
 GOLD_DATABASE = "nyc_gold"
 
 
+def run_database(lake: Lake) -> str:
+    """A database of its own for a separate run's lake, so that later runs leave its names alone."""
+    return f"{GOLD_DATABASE}_{lake.name}"
+
+
 def _columns_ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -28,14 +33,17 @@ def _columns_ddl(schema: T.StructType) -> str:
 def register_gold(spark: SparkSession, lake: Lake, database: str = GOLD_DATABASE) -> None:
     """Create the database if absent and register both Gold tables over their locations.
 
-    A table registered over another location is registered anew, which leaves its files alone.
+    A table registered over another location, or with other types than it has now, is registered anew,
+    which leaves its files alone.
     Running again is harmless.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name, schema in schemas.GOLD_SCHEMAS.items():
+    for name in schemas.GOLD_SCHEMAS:
+        schema = read_gold(spark, lake, name).schema
         partitions = ", ".join(f"`{c}`" for c in schemas.GOLD_PARTITIONS)
         location = registered_location(spark, f"`{database}`.`{name}`")
-        if location is not None and not _same_location(location, lake.gold(name)):
+        if location is not None and (not _same_location(location, lake.gold(name)) or dict(
+                spark.table(f"`{database}`.`{name}`").dtypes) != {f.name: f.dataType.simpleString() for f in schema}):
             spark.sql(f"DROP TABLE `{database}`.`{name}`")
         spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({_columns_ddl(schema)}) "
                   f"USING {lake.fmt} PARTITIONED BY ({partitions}) "
@@ -112,10 +120,17 @@ def _registered_lake(spark: SparkSession, input_dir: str) -> Lake:
     return lake
 
 
+def registered_run(spark: SparkSession, input_dir: str) -> str:
+    """The database in which the Gold tables built from ``input_dir`` are registered."""
+    lake = Lake.for_run(spark)
+    publish_gold(spark, silver_plan(spark, input_dir), lake)
+    register_gold(spark, lake, run_database(lake))
+    return run_database(lake)
+
+
 def register_gold_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild and register both Gold tables; return the daily table read by its name."""
-    _registered_lake(spark, input_dir)
-    return read_registered(spark, "daily_revenue_by_zone")
+    return read_registered(spark, "daily_revenue_by_zone", registered_run(spark, input_dir))
 
 
 def list_gold_tables(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tripflow.operators.gold import GOLD_BUILDERS
 from tripflow.plans import sql
 from tripflow.plans.inputs import silver_plan
 from tripflow.session import Lake
-from tripflow.sources import tables
+from tripflow.sources import layouts, tables
 
 
 def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
@@ -27,12 +27,18 @@ def publish_gold(spark: SparkSession, silver: DataFrame, lake: Lake,
     for name in names:
         path = lake.gold(name)
         tables.refuse_overlap(path, inputs)
-        table = GOLD_BUILDERS[name](silver).repartition(write_tasks(spark),
-                                                         *schemas.GOLD_PARTITIONS)
-        tables.overwrite_table(table, path, schemas.GOLD_PARTITIONS, lake.fmt)
+        store_gold(spark, GOLD_BUILDERS[name](silver), lake, name)
         sync_registered(spark, name, path)
 
 
+def store_gold(spark: SparkSession, table: DataFrame, lake: Lake, name: str) -> None:
+    """Replace a whole Gold table by the rows of ``table``."""
+    path = lake.gold(name)
+    layouts.follow_rows(spark, path, table, schemas.GOLD_SCHEMAS[name])
+    tables.overwrite_table(table.repartition(write_tasks(spark), *schemas.GOLD_PARTITIONS), path,
+                           schemas.GOLD_PARTITIONS, lake.fmt)
+
+
 def write_tasks(spark: SparkSession) -> int:
     # A fixed count keeps the write spread over many tasks even when the aggregate is small;
     # hashing on the partition columns still sends each Gold partition to a single task.
@@ -40,7 +46,7 @@ def write_tasks(spark: SparkSession) -> int:
 
 
 def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    return tables.read_table(spark, lake.gold(name), schemas.GOLD_SCHEMAS[name], lake.fmt)
+    return layouts.read_table(spark, lake.gold(name), schemas.GOLD_SCHEMAS[name], lake.fmt)
 
 
 def gold_plan(spark: SparkSession, input_dir: str, name: str) -> DataFrame:

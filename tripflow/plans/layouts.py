@@ -1,80 +1,27 @@
-"""Bronze loads of files whose layout has changed: wider whole numbers and added columns.
-
-Stored files are never rewritten for a new layout. The table's current layout is recorded beside it,
-and readers apply it to every file: narrower whole numbers are widened and missing columns are NULL.
-"""
+"""Loads of files whose layout has changed: wider whole numbers and added columns."""
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tripflow import schemas
-from tripflow.operators.bronze import tag_file_period
-from tripflow.plans.bronze import BRONZE_SQL, ingest, store_tagged
+from tripflow.plans.bronze import BRONZE_SQL, current_layout, ingest, read_bronze
+from tripflow.plans.catalog import read_registered
+from tripflow.plans.gold import DAILY_REVENUE_BY_ZONE_SQL
 from tripflow.plans.inputs import raw_feed
+from tripflow.plans.refresh import raw_feeds, refresh, run_database
 from tripflow.session import Lake
 from tripflow.sources import tables
-from tripflow.sources.tables import SchemaMismatchError
-
-WHOLE_NUMBERS = (T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType())
-
-
-def merge_layouts(stored: T.StructType, incoming: T.StructType) -> T.StructType:
-    """The narrowest layout that holds both, or SchemaMismatchError if values could change.
-
-    Names are compared without regard to case. The layout with more columns gives the order.
-    """
-    first, second = (incoming, stored) if len(incoming) > len(stored) else (stored, incoming)
-    others = {f.name.lower(): f for f in second}
-    fields = []
-    for field in first:
-        kind, other = field.dataType, others.pop(field.name.lower(), field).dataType
-        if kind != other:
-            if kind not in WHOLE_NUMBERS or other not in WHOLE_NUMBERS:
-                raise SchemaMismatchError(f"column {field.name} cannot be both "
-                                          f"{kind.simpleString()} and {other.simpleString()}")
-            kind = max(kind, other, key=WHOLE_NUMBERS.index)
-        fields.append(T.StructField(field.name, kind))
-    return T.StructType(fields + [T.StructField(f.name, f.dataType) for f in others.values()])
-
-
-def current_layout(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """Data columns of the Bronze table at ``path``: as last recorded, else as stored."""
-    record = f"{path.rstrip('/')}_layout"
-    if tables.stored_schema(spark, record) is None:
-        return tables.stored_schema(spark, path, schemas.PERIOD_COLUMNS, fmt)
-    latest = spark.read.parquet(record).agg(F.max_by("layout", "version")).first()[0]
-    return T.StructType.fromJson(json.loads(latest))
 
 
 def ingest_changed(spark: SparkSession, raw: DataFrame, path: str, allow_change: bool = False,
                    fmt: str = "parquet") -> None:
     """Load ``raw`` into a Bronze table whose layout may differ, replacing months it already has.
 
-    Files in an older layout always fit. A layout that changes the table's needs ``allow_change``.
-    Anything refused is refused before any write.
+    A layout that changes the table's needs ``allow_change``. Anything refused is refused before any
+    write.
     """
-    stored = current_layout(spark, path, fmt)
-    layout = merge_layouts(stored or raw.schema, raw.schema)
-    if stored is not None and layout.simpleString() != merge_layouts(stored, stored).simpleString():
-        if not allow_change:
-            raise SchemaMismatchError(f"{path} would change from {stored.simpleString()} "
-                                      f"to {layout.simpleString()}")
-        # Versions are only added, so a stopped load leaves the table readable.
-        record = f"{path.rstrip('/')}_layout"
-        known = tables.stored_schema(spark, record) is not None
-        version = spark.read.parquet(record).agg(F.max("version")).first()[0] + 1 if known else 1
-        spark.createDataFrame([(version, layout.json())], "version int, layout string").write.mode(
-            "append").parquet(record)
-    present = {c.lower() for c in raw.columns}
-    aligned = raw.select(*[
-        (F.col(f.name) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in layout])
-    store_tagged(spark, tag_file_period(aligned), path, fmt=fmt)
+    ingest(spark, raw, path, fmt=fmt, allow_change=allow_change)
 
 
 def read_changed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -82,13 +29,26 @@ def read_changed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     return tables.read_table(spark, path, schemas.bronze_schema(current_layout(spark, path, fmt)), fmt)
 
 
+def _next_yellow(spark: SparkSession, input_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{input_dir.rstrip('/')}/yellow_trips_next.parquet")
+
+
 def bronze_schema_evolution(spark: SparkSession, input_dir: str) -> DataFrame:
     """The yellow Bronze table after a later month came with wider zone ids and a new fee."""
     path = Lake.for_run(spark).bronze("yellow")
     ingest(spark, raw_feed(spark, input_dir, "yellow"), path)
-    ingest_changed(spark, spark.read.parquet(f"{input_dir}/yellow_trips_next.parquet"), path,
-                   allow_change=True)
-    return read_changed(spark, path)
+    ingest(spark, _next_yellow(spark, input_dir), path, allow_change=True)
+    return read_bronze(spark, path, "yellow")
+
+
+def refresh_changed_layout(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The registered daily Gold table after a full refresh and a second one with the next yellow month,
+    whose zone ids are wider: trips of both layouts."""
+    lake = Lake.for_run(spark)
+    database = run_database(lake)
+    refresh(spark, raw_feeds(spark, input_dir), lake, database)
+    refresh(spark, {"yellow": _next_yellow(spark, input_dir)}, lake, database, allow_change=True)
+    return read_registered(spark, "daily_revenue_by_zone", database)
 
 
 BRONZE_SCHEMA_EVOLUTION_SQL = f"""
@@ -100,3 +60,8 @@ SELECT * FROM earlier e WHERE NOT EXISTS (
     SELECT 1 FROM later l WHERE l.year = e.year AND l.month = e.month
         OR l.year IS NULL AND e.year IS NULL AND l.source_file = e.source_file)
 """
+#: The daily table over the yellow rows of both layouts; its zone ids need 64 bits.
+REFRESH_CHANGED_LAYOUT_SQL = (f"WITH both_layouts AS ({BRONZE_SCHEMA_EVOLUTION_SQL}), "
+                              + DAILY_REVENUE_BY_ZONE_SQL.removeprefix("WITH ")
+                              .replace("FROM yellow_trips", "FROM both_layouts").replace("AS INTEGER) AS pu_", "AS BIGINT) AS pu_")
+                              .replace("AS INTEGER) AS do_", "AS BIGINT) AS do_"))

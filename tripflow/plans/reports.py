@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators import reports
 from tripflow.plans import sql
-from tripflow.plans.catalog import GOLD_DATABASE, read_registered, register_gold_tables
+from tripflow.plans.catalog import GOLD_DATABASE, read_registered, registered_run
 from tripflow.plans.gold import gold_plan
 
 
@@ -48,8 +48,7 @@ def registered_dashboard(spark: SparkSession, database: str = GOLD_DATABASE) ->
 
 def gold_dashboard(spark: SparkSession, input_dir: str) -> DataFrame:
     """The three reports of the registered Gold tables once these are built."""
-    register_gold_tables(spark, input_dir)
-    return registered_dashboard(spark)
+    return registered_dashboard(spark, registered_run(spark, input_dir))
 
 
 REVENUE_BY_DAY_SQL = sql.with_gold("""

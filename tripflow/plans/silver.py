@@ -22,25 +22,40 @@ from tripflow.operators.conform import conform, union_services
 from tripflow.plans import sql
 from tripflow.plans.inputs import conformed, raw_feed, silver_plan, union_of_services
 from tripflow.session import Lake
-from tripflow.sources import tables
+from tripflow.sources import layouts, tables
+from tripflow.sources.packing import pack_files
 
 
 def silver_from_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
     """Silver rows from raw (or Bronze) feed DataFrames keyed by service."""
-    return clean_trips(union_services(conform(feeds[s], CONFORMED_FEEDS[s])
-                                      for s in SILVER_SERVICES))
+    return clean_trips(union_of_feeds(feeds))
+
+
+def union_of_feeds(feeds: dict[str, DataFrame]) -> DataFrame:
+    return union_services(conform(feeds[s], CONFORMED_FEEDS[s]) for s in SILVER_SERVICES)
 
 
 def publish_silver(spark: SparkSession, silver: DataFrame, path: str,
                    inputs: Iterable[str] = (), fmt: str = "parquet") -> None:
     """Replace the whole Silver table at ``path``; refuse a target overlapping an input."""
     tables.refuse_overlap(path, inputs)
+    layouts.follow_rows(spark, path, silver, schemas.SILVER_TRIPS)
     tables.overwrite_table(tables.balanced(silver, schemas.SILVER_PARTITIONS), path,
                            schemas.SILVER_PARTITIONS, fmt)
 
 
 def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return tables.read_table(spark, path, schemas.SILVER_TRIPS, fmt)
+    return layouts.read_table(spark, path, schemas.SILVER_TRIPS, fmt)
+
+
+def compact_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Merge the many small files that streaming and frequent rebuilds leave in the Silver table.
+
+    Returns ``pickup_date``, ``service_type``, ``trips``, ``files_before`` and ``files_after`` of every
+    partition. Rows stay as they are; partitions with a single file aren't touched.
+    """
+    schema = layouts.recorded_layout(spark, path) or schemas.SILVER_TRIPS
+    return pack_files(spark, path, schema, schemas.SILVER_PARTITIONS, fmt=fmt).withColumnRenamed("rows", "trips")
 
 
 def rebuild_months(spark: SparkSession, silver: DataFrame, path: str, months: Iterable[str],
@@ -51,7 +66,7 @@ def rebuild_months(spark: SparkSession, silver: DataFrame, path: str, months: It
     """
     months = sorted(set(months))
     tables.replace_slice(spark, silver.where(in_months(F.col("pickup_datetime"), months)), path,
-                         schemas.SILVER_TRIPS, schemas.SILVER_PARTITIONS,
+                         layouts.follow_rows(spark, path, silver, schemas.SILVER_TRIPS), schemas.SILVER_PARTITIONS,
                          month_of_date(F.col("pickup_date")).isin(months), fmt)
 
 

@@ -63,6 +63,11 @@ class Lake:
         """A new lake, so that no earlier or parallel run can change what this one stores."""
         return cls.of(spark, scope=uuid.uuid4().hex)
 
+    @property
+    def name(self) -> str:
+        """The last part of the root, which tells the lakes of separate runs apart."""
+        return self.root.rstrip("/").rpartition("/")[2]
+
     def bronze(self, service: str) -> str:
         return f"{self.root}/bronze/{service}"
 

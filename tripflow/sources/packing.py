@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,21 +85,45 @@ def pack_files(spark: SparkSession, path: str, schema: T.StructType, partition_c
 def _prepare(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
              due: dict[tuple, list], most_bytes: int, fmt: str) -> None:
     """Write the rows of the ``due`` partitions anew, then what they replace."""
-    # Spark gives the paths URL-encoded.
-    prepared, old = _next(path), [unquote(f.file) for held in due.values() for f in held]
+    old = [f.file for held in due.values() for f in held]
     pieces = spark.createDataFrame(
         [(*values, -(-sum(f.bytes for f in held) // most_bytes)) for values, held in due.items()],
         T.StructType([T.StructField(f"of_{c}", schema[c].dataType) for c in partition_cols]
                      + [T.StructField("pieces", T.LongType())]))
-    rows = spark.read.format(fmt).schema(schema).option("basePath", path).load(old)
     same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in partition_cols]
-    (rows.join(F.broadcast(pieces), same)  # a row for each partition
-     .withColumn("piece", F.pmod(F.xxhash64(*schema.fieldNames()), "pieces"))
-     .select(*schema.fieldNames(), "piece").repartition(*partition_cols, "piece")
-     .write.format(fmt).mode("overwrite").partitionBy(*partition_cols, "piece").save(f"{prepared}/rows"))
+    rows = (_rows_of(spark, path, schema, old, fmt).join(F.broadcast(pieces), same)  # a row for each partition
+            .withColumn("piece", F.pmod(F.xxhash64(*schema.fieldNames()), "pieces")))
+    _write_prepared(rows.select(*schema.fieldNames(), "piece"), path, partition_cols, old, fmt)
+
+
+def _rows_of(spark: SparkSession, path: str, schema: T.StructType, held: list[str], fmt: str) -> DataFrame:
+    # Spark gives the paths of files URL-encoded.
+    return spark.read.format(fmt).schema(schema).option("basePath", path).load([*map(unquote, held)])
+
+
+def _write_prepared(rows: DataFrame, path: str, partition_cols: Sequence[str], old: list[str], fmt: str) -> None:
+    """``rows``, with the ``piece`` of its partition that each belongs to, then the ``old`` files."""
+    (rows.repartition(*partition_cols, "piece").write.format(fmt).mode("overwrite")
+     .partitionBy(*partition_cols, "piece").save(f"{_next(path)}/rows"))
     root = urlparse(path).path + "/"
-    names = [(urlparse(file).path.removeprefix(root),) for file in old]
-    spark.createDataFrame(names, "file string").write.mode("overwrite").parquet(f"{prepared}/replaces")
+    names = [(urlparse(unquote(file)).path.removeprefix(root),) for file in old]
+    rows.sparkSession.createDataFrame(names, "file string").write.mode("overwrite").parquet(f"{_next(path)}/replaces")
+
+
+def drop_rows(spark: SparkSession, path: str, schema: T.StructType, partition_cols: Sequence[str],
+              unwanted: Column, fmt: str = "parquet") -> None:
+    """Take the rows for which ``unwanted`` holds out of a table, rewriting only the files that have any.
+
+    As safe to stop as ``pack_files``.
+    """
+    path = path.rstrip("/")
+    finish_packing(spark, path)
+    stored = spark.read.format(fmt).schema(schema).load(path)
+    held = [r.file for r in stored.where(unwanted).select(F.col("_metadata.file_path").alias("file")).distinct().collect()]
+    if held:
+        rest = _rows_of(spark, path, schema, held, fmt).where(~F.coalesce(unwanted, F.lit(False)))
+        _write_prepared(rest.withColumn("piece", F.lit(0)), path, partition_cols, held, fmt)
+        finish_packing(spark, path)
 
 
 def append_once(df: DataFrame, path: str, partition_cols: Sequence[str], name: str, fmt: str = "parquet") -> None:

@@ -40,10 +40,12 @@ def stored_schema(spark: SparkSession, path: str, partition_cols: Sequence[str]
                   fmt: str = "parquet") -> T.StructType | None:
     """Data columns of the table stored at ``path``, or None when nothing is stored yet."""
     finish_replacement(spark, path)
+    if not files.exists(spark, path):
+        return None
     try:
         schema = spark.read.format(fmt).load(path).schema
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
     skip = {c.lower() for c in partition_cols}
