@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow import schemas
@@ -99,3 +99,34 @@ def reconcile(silver: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFra
     return totals
 
 
+
+
+def profile_columns(df: DataFrame, by: str = "source_file") -> DataFrame:
+    """Gaps, odd values and ranges of every column but ``by``, for each value of ``by``.
+
+    Returns ``by``, ``column_name``, ``data_type``, ``rows``, ``nulls``, ``nans``, ``blanks`` (texts of
+    spaces or nothing), ``distinct_values`` and the least and greatest number or time. Values are
+    counted where they are read, so a value shared by most rows costs no more than any other.
+    """
+    kinds = {"number": ("double", "float"), "whole": ("bigint", "int", "smallint", "tinyint"),
+             "time": ("timestamp_ntz",), "text": ("string",)}
+    types = {"number": "double", "whole": "bigint", "time": "timestamp_ntz", "text": "string"}
+
+    def cell(name: str, stored: str) -> Column:
+        return F.struct(F.lit(name).alias("column_name"), F.lit(stored).alias("data_type"), *[
+            (F.col(name) if stored in kinds[k] else F.lit(None)).cast(types[k]).alias(k) for k in kinds])
+
+    cells = df.select(by, F.explode(F.array(*[cell(c, t) for c, t in df.dtypes if c != by])).alias("cell"))
+    values = cells.select(by, "cell.*").groupBy(by, "column_name", "data_type", *kinds).agg(F.count("*").alias("n"))
+    is_null = F.coalesce(*[F.col(k).cast("string") for k in kinds]).isNull()
+    is_nan = F.coalesce(F.isnan("number"), F.lit(False))
+    number = F.when(~is_nan, F.coalesce("number", F.col("whole").cast("double")))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return values.groupBy(by, "column_name", "data_type").agg(
+        F.sum("n").alias("rows"), rows_where(is_null).alias("nulls"), rows_where(is_nan).alias("nans"),
+        rows_where(F.btrim("text") == "").alias("blanks"), F.count_if(~is_null).alias("distinct_values"),
+        F.min(number).alias("min_number"), F.max(number).alias("max_number"),
+        F.min("time").alias("min_time"), F.max("time").alias("max_time"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tripflow import schemas
 from tripflow.feeds import CONFORMED_FEEDS, SERVICES, SILVER_SERVICES
-from tripflow.operators import approx, quality, reports, rollups, services, zones
+from tripflow.operators import approx, fleet, quality, reports, rollups, services, zones
 from tripflow.operators.cleaning import clean_trips
 from tripflow.operators.conform import conform, union_services
 from tripflow.plans import sql
@@ -157,6 +161,22 @@ def peak_trips_under_way(spark: SparkSession, input_dir: str) -> DataFrame:
     return zones.peak_trips_under_way(silver_plan(spark, input_dir))
 
 
+def minimum_fleet(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The fewest vehicles that could have driven each day's trips."""
+    return fleet.minimum_fleet(silver_plan(spark, input_dir))
+
+
+#: Raw tables by their columns: the next month's yellow files come in a changed layout.
+RAW_TABLES = (*(f"{s}_trips" for s in SERVICES), "yellow_trips_next")
+
+
+def raw_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every column of every raw file: type, gaps, odd values, distinct values and range."""
+    profiles = [quality.profile_columns(spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet"))
+                .select(F.lit(name).alias("table_name"), "*") for name in RAW_TABLES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def revenue_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each pickup month's trips and revenue grew as later monthly files arrived."""
     feeds = [conform(raw_feed(spark, input_dir, s), CONFORMED_FEEDS[s], keep=("source_file",))
@@ -166,6 +186,24 @@ def revenue_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---- reference SQL -------------------------------------------------------------------------
 
+def column_profile_sql(table: str, columns: list[tuple[str, str]]) -> str:
+    """The profile of the named and typed ``columns`` of one raw table."""
+    def one(name: str, kind: str) -> str:
+        number, time, text = kind in ("int", "bigint", "double"), kind == "timestamp_ntz", kind == "string"
+        # As text, since a file's statistics leave NaN out and isnan() would trust them.
+        real = f"CAST({name} AS VARCHAR) = 'nan'" if kind == "double" else "false"
+        bounds = [f"CAST({f'{side}({name}) FILTER (WHERE ({real}) IS NOT TRUE)' if number else 'NULL'} AS DOUBLE)" for side in ("min", "max")]
+        times = [f"CAST({f'{side}({name})' if time else 'NULL'} AS TIMESTAMP)" for side in ("min", "max")]
+        return f"""
+SELECT '{table}' AS table_name, source_file, '{name}' AS column_name, '{kind}' AS data_type, count(*) AS rows,
+       count(*) - count({name}) AS nulls, count(*) FILTER (WHERE {real}) AS nans,
+       count(*) FILTER (WHERE {f"trim({name}, ' ') = ''" if text else "false"}) AS blanks,
+       count(DISTINCT {name}) AS distinct_values, {bounds[0]} AS min_number, {bounds[1]} AS max_number,
+       {times[0]} AS min_time, {times[1]} AS max_time
+FROM {table} GROUP BY source_file"""
+    return " UNION ALL ".join(one(name, kind) for name, kind in columns if name != "source_file")
+
+
 _PERIOD = "'_(\\d{4})-(\\d{2})\\.parquet$'"
 
 OD_MATRIX_MONTHLY_SQL = sql.with_silver("""
@@ -363,3 +401,8 @@ GROUP BY service_type, day
          date_trunc('day', pickup_datetime),
          date_trunc('day', dropoff_datetime - INTERVAL 1 MICROSECOND), INTERVAL 1 DAY)) AS day
   FROM silver_trips WHERE pickup_datetime < dropoff_datetime"""))
+
+_YELLOW_NEXT = [(n, "bigint" if n.endswith("LocationID") else k) for n, k in schemas.columns_of(schemas.YELLOW_RAW)]
+RAW_COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    [column_profile_sql(f"{s}_trips", schemas.columns_of(schemas.RAW_SCHEMAS[s])) for s in SERVICES]
+    + [column_profile_sql("yellow_trips_next", [*_YELLOW_NEXT, ("zone_entry_fee", "double")])])

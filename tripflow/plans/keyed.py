@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tripflow.operators.keyed import dedupe_by_key, drop_null_keys, rejected_rows
 from tripflow.session import Lake
 from tripflow.sources import tables
-from tripflow.sources.csv import read_keyed_csv
+from tripflow.sources.csv import read_keyed_csv, read_with_damage, write_keyed_csv
 
 KEY = ("CustomerID",)
 REJECTS_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in
@@ -20,14 +20,30 @@ def read_orders_csv(spark: SparkSession, path: str, infer_types: bool = True) ->
     return read_keyed_csv(spark, path, infer_types=infer_types)
 
 
-def clean_load(spark: SparkSession, csv_path: str, target: str) -> DataFrame:
+def clean_load(spark: SparkSession, csv_path: str, target: str, multi_line: bool = False) -> DataFrame:
     """Read with inferred types, drop NULL keys, keep one row per key, overwrite ``target``."""
-    orders = read_orders_csv(spark, csv_path, infer_types=True)
+    orders = read_keyed_csv(spark, csv_path, multi_line=multi_line)
     tables.refuse_overlap(target, [csv_path])
     tables.overwrite_table(dedupe_by_key(orders, KEY), target)
     return spark.read.schema(orders.schema).parquet(target)
 
 
+def damaged_load(spark: SparkSession, csv_path: str, target: str, quarantine: str) -> DataFrame:
+    """Load a file some of whose lines have too many or too few fields.
+
+    Those lines go to the table ``quarantine``, which is returned: the key columns of the line, its name
+    and the ``reason``. The sound lines are written to ``<quarantine>_sound`` as a file of their own and
+    loaded from there, so a damaged line can affect neither the rows nor the types of the others.
+    """
+    tables.refuse_overlap(target, [csv_path])
+    lines = read_with_damage(spark, csv_path)
+    damaged = lines.where("reason IS NOT NULL").select(*KEY, "Name", "reason")
+    tables.overwrite_table(damaged, quarantine)
+    write_keyed_csv(lines.where("reason IS NULL").drop("reason"), f"{quarantine}_sound")
+    clean_load(spark, f"{quarantine}_sound", target, multi_line=True)
+    return tables.read_table(spark, quarantine, damaged.schema)
+
+
 def _orders(spark: SparkSession, input_dir: str) -> DataFrame:
     return spark.read.parquet(f"{input_dir.rstrip('/')}/customer_orders.parquet")
 

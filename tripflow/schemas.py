@@ -61,6 +61,11 @@ RAW_SCHEMAS = {"yellow": YELLOW_RAW, "green": GREEN_RAW, "fhvhv": FHVHV_RAW, "fh
 PERIOD_COLUMNS = ("year", "month")
 
 
+def columns_of(schema: T.StructType) -> list[tuple[str, str]]:
+    """Names and types of a schema's columns, as text."""
+    return [(f.name, f.dataType.simpleString()) for f in schema]
+
+
 def bronze_schema(raw: T.StructType) -> T.StructType:
     return T.StructType(list(raw.fields) + [T.StructField(c, _STR, True) for c in PERIOD_COLUMNS])
 

@@ -2,19 +2,39 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+from urllib.parse import urlparse
+
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _path(spark: SparkSession, path: str):
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+class _Storage:
+    """A file system of the cluster, looked up once: each look-up reads configuration files."""
+
+    def __init__(self, context: SparkContext, path: str):
+        self.hadoop, conf = context._jvm.org.apache.hadoop.fs, context._jsc.hadoopConfiguration()
+        self.system = self.hadoop.Path(path).getFileSystem(conf)
+        self.renamer = self.hadoop.FileContext.getFileContext(self.system.getUri(), conf)
+        self.no_options = context._gateway.new_array(getattr(self.hadoop, "Options$Rename"), 0)
+
+    def path(self, path: str):
+        return self.system.makeQualified(self.hadoop.Path(path))
+
+
+@lru_cache(maxsize=8)
+def _storage_at(context: SparkContext, root: str) -> _Storage:
+    return _Storage(context, root)
 
 
-def _file_system(spark: SparkSession, path: str):
-    return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _storage(spark: SparkSession, path: str) -> _Storage:
+    parsed = urlparse(path)
+    return _storage_at(spark.sparkContext, f"{parsed.scheme}://{parsed.netloc}/" if parsed.scheme else "/")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return _file_system(spark, path).exists(_path(spark, path))
+    storage = _storage(spark, path)
+    return storage.system.exists(storage.path(path))
 
 
 def complete(spark: SparkSession, path: str) -> bool:
@@ -24,23 +44,25 @@ def complete(spark: SparkSession, path: str) -> bool:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. One that is gone has been moved already; an existing target is an error."""
-    if not exists(spark, source):
+    storage = _storage(spark, source)
+    start, end = storage.path(source), storage.path(target)
+    if not storage.system.exists(start):
         return
-    _file_system(spark, target).mkdirs(_path(spark, target).getParent())
-    gateway, hadoop = spark.sparkContext._gateway, spark.sparkContext._jvm.org.apache.hadoop.fs
-    # Unlike a file system's own rename, this one never moves a folder into an existing one.
-    context = hadoop.FileContext.getFileContext(_file_system(spark, target).getUri(),
-                                                spark.sparkContext._jsc.hadoopConfiguration())
-    qualified = [_file_system(spark, p).makeQualified(_path(spark, p)) for p in (source, target)]
-    context.rename(*qualified, gateway.new_array(getattr(hadoop, "Options$Rename"), 0))
+    storage.system.mkdirs(end.getParent())
+    if storage.system.getFileStatus(start).isDirectory():
+        # Unlike a file system's own rename, this one never moves a folder into an existing one.
+        storage.renamer.rename(start, end, storage.no_options)
+    elif storage.system.exists(end) or not storage.system.rename(start, end):
+        raise FileExistsError(f"{source} could not be renamed to {target}")
 
 
 def data_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths below ``folder``, relative to it, of all files that hold rows."""
     if not exists(spark, folder):
         return []
-    root = _file_system(spark, folder).makeQualified(_path(spark, folder)).toString().rstrip("/") + "/"
-    found, files = [], _file_system(spark, folder).listFiles(_path(spark, folder), True)
+    storage = _storage(spark, folder)
+    root = storage.path(folder).toString().rstrip("/") + "/"
+    found, files = [], storage.system.listFiles(storage.path(folder), True)
     while files.hasNext():
         path = files.next().getPath()
         if not path.getName().startswith(("_", ".")):
