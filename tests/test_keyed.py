@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripflow.plans import keyed as keyed_plan
 from tripflow.operators.keyed import dedupe_by_key, drop_null_keys, rejected_rows
 from tripflow.plans.keyed import clean_load
 from tripflow.sources.csv import read_keyed_csv, write_keyed_csv
@@ -71,3 +72,21 @@ def test_rejected_rows_complete_the_input(spark, tmp_path):
     reasons = {r.reason: r["count"] for r in rejects.groupBy("reason").count().collect()}
     assert reasons["missing_key"] == 1
     assert drop_null_keys(data, ["CustomerID"]).count() == data.count() - 1
+
+
+def test_damaged_lines_are_set_aside(spark, tmp_path):
+    # Lines made up for the test: breaks, commas and quotes in names, one field too many, fields missing.
+    path = tmp_path / "orders.csv"
+    path.write_text('CustomerID,Name,Amount,OrderDate\n1,"A, ""x""\nB",2.5,2024-06-01\n2, C ,,2024-06-01,x\n'
+                    '3,"D,\n""E"""\n4,F,1.5,\n,G,1,2024-06-02\n5\n')
+    damaged = keyed_plan.damaged_load(spark, str(path), str(tmp_path / "orders"), str(tmp_path / "damaged"))
+    assert sorted(map(tuple, damaged.collect())) == [
+        ("2", " C ", "too_many_fields"), ("3", 'D,\n"E"', "too_few_fields"), ("5", None, "too_few_fields")]
+    loaded = spark.read.parquet(str(tmp_path / "orders"))
+    assert sorted((r.CustomerID, r.Name, r.Amount) for r in loaded.collect()) == [(1, 'A, "x"\nB', 2.5), (4, "F", 1.5)]
+    assert dict(loaded.dtypes)["CustomerID"] == "int"
+
+
+def test_rows_with_nan_keys_are_rejected(spark):
+    rows = spark.createDataFrame([(float("nan"), 1), (None, 2), (1.0, 3)], "key double, n int")
+    assert sorted(r.n for r in rejected_rows(rows, ["key"]).collect()) == [1, 2]
