@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql, duck
 from tripflow.plans import layouts
+from tripflow.sources.layouts import folder_layout
 from tripflow.sources.tables import SchemaMismatchError
 
 OLD, NEW = "y_2024-07.parquet", "y_2024-08.parquet"
@@ -36,3 +37,13 @@ def test_changes_need_permission_and_keep_values(spark, tmp_path):
         assert stored() == [(1, "07"), (1, "07"), (2**40, "08")]
     layouts.ingest_changed(spark, old.limit(1), path)
     assert stored() == [(1, "07"), (2**40, "08")]
+
+
+def test_folder_of_files_in_two_layouts(spark, tmp_path):
+    folder = str(tmp_path / "raw")
+    spark.createDataFrame([(1, "a")], "zone int, note string").coalesce(1).write.parquet(folder + "/june")
+    spark.createDataFrame([(2**40, 0.5)], "ZONE long, fee double").coalesce(1).write.parquet(folder + "/july")
+    declared = spark.createDataFrame([], "zone int, note string").schema
+    layout = folder_layout(spark, folder, declared)
+    rows = spark.read.schema(layout).parquet(folder + "/*").collect()
+    assert sorted((r.zone, r.note, r.fee) for r in rows) == [(1, "a", None), (2**40, None, 0.5)]

@@ -7,6 +7,7 @@ and readers apply it to every file: narrower whole numbers are widened and missi
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,3 +90,10 @@ def aligned(rows: DataFrame, layout: T.StructType) -> DataFrame:
     present = {c.lower() for c in rows.columns}
     return rows.select(*[(F.col(f.name) if f.name.lower() in present else F.lit(None)).cast(f.dataType).alias(f.name)
                          for f in layout])
+
+
+def folder_layout(spark: SparkSession, folder: str, declared: T.StructType) -> T.StructType:
+    """The layout that holds the ``declared`` columns and all Parquet files below ``folder``, from one
+    look at each file's footer."""
+    schemas = (spark.read.parquet(f"{folder.rstrip('/')}/{file}").schema for file in files.data_files(spark, folder))
+    return reduce(merge_layouts, schemas, declared)
