@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import pytest
 import sentencepiece
@@ -22,6 +23,17 @@ DOCS = "doc_id long, text string, lang string, source string"
      "<div class='comments'><p>Nice</div></article><footer>c</footer>", "T\nOne two\nThree"),
     ("<body class='has-sidebar'><div class='sidebar'>Side</div><p>Main text of the page.<script>x('<p>')</script>",
      "Main text of the page."),
+    ("<p>Before<![x y]><p>after<![CDATA[z>", "Before\nafter"),
+    ("<p>Broken off<div class=\"x", "Broken off"), ("<p>Broken off<!-- in a <b>note</b>", "Broken off"),
+    ("<p>With <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> it holds.", "With x=2 it holds."),
+    ("<p>One <svg><g><path d=x></g><text>y</text></svg> and <script>z</script>two", "One and two"),
+    ("<html><head><title>T</title><meta name=x><body><p>Text", "Text"), ("<head><title>T</title><p>Text", "Text"),
+    ("<article><p>Story<div class='comments-container'>Nice</div><div class='sidebar-wrapper'>Side</div></article>",
+     "Story"),
+    ("<div class='main-menu'>Menu</div><p>Story of the page<div class='page-footer'>Foot</div>", "Story of the page"),
+    ("<div class='content-sidebar-wrap'><main><p>Story</main><div class='sidebar'>Side</div></div>", "Story"),
+    ("<p>Welcome</p><h1>Title</h1><article><p>" + "Story " * 30 + "</article>", "Title\n" + "Story " * 29 + "Story"),
+    ("<h1>Site</h1><article><h1>Title</h1><p>Story of the day</article>", "Title\nStory of the day"),
 ])
 def test_main_text(html, text):
     assert html_text.main_text(html) == text
@@ -46,6 +58,12 @@ def test_names_inside_an_article():
     assert html_text.main_text(page).split("\n") == ["Title", "Part", long.strip(), "Search", long.strip()]
 
 
+def test_deep_and_stray_tags_take_linear_time():
+    started = time.monotonic()
+    assert html_text.main_text("<div>" * 100_000 + "Text" + "</b>" * 100_000) == "Text"
+    assert time.monotonic() - started < 10
+
+
 def test_minimum_cut_against_all_labellings():
     balance, edges = [3.0, -1.0, 0.5, -4.0, 1.0], [(0, 1, 1.5), (1, 2, 1.0), (2, 3, 0.7), (3, 4, 2.0), (1, 4, 0.2)]
 

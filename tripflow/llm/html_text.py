@@ -9,7 +9,7 @@ found by pushing flow from content evidence to boilerplate evidence until no pat
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby "
-                   "rp rt s samp small span strike strong sub sup time tt u var wbr".split())
+                   "rp rt s samp small span strike strong sub sup time tt u var wbr "
+                   # formulas, which stand inside a sentence
+                   "math menclose mfrac mi mn mo mover mpadded mroot mrow ms mspace msqrt mstyle msub msubsup "
+                   "msup mtable mtd mtext mtr munder munderover semantics annotation "
+                   # nothing to see, so no break either
+                   "script style template svg".split())
+#: Elements that leave ``<head>`` open; any other one starts the body.
+HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
 #: Elements whose text no reader sees as part of the page's text.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object canvas textarea "
-                   "select button datalist audio video".split())
+HIDDEN = frozenset("head title script style noscript template svg annotation iframe object canvas "
+                   "textarea select button datalist audio video".split())
 BOILERPLATE = frozenset("nav footer aside form menu dialog fieldset".split())
 MAIN = frozenset(("article", "main"))
 #: Words in class names, ids and roles of elements around an article.
@@ -36,9 +43,12 @@ BOILERPLATE_NAMES = frozenset(
 DOUBTFUL_NAMES = frozenset(
     "banner form menu notice notices related search share sharing social widget".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: Words that say an element only wraps or lacks what its other words name.
-WRAPPER_NAMES = frozenset("has with without no main content page wrapper container layout article".split())
+#: Words that say an element lacks what its other words name, or holds it beside other things.
+LAYOUT_NAMES = frozenset("has with without no layout".split())
+#: Words of names such as ``entry-header``: the header of a text, not of the site.
+TEXT_NAMES = frozenset("article content entry post story".split())
 _NAME = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
+_UNFINISHED = re.compile(r"<[A-Za-z/!?][^>]*\Z")
 
 
 @dataclass
@@ -49,6 +59,7 @@ class Block:
     boilerplate: bool
     doubtful: bool
     main: bool
+    title: bool
     parents: tuple[int, int]
 
 
@@ -61,12 +72,12 @@ class _Element:
 
 
 def _boilerplate_names(attributes: dict) -> set[str]:
-    """The listed words in an element's names, but for names that also say it is a wrapper."""
+    """The listed words in an element's names, but for names that only tell how a page is laid out."""
     found = set()
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''} {attributes.get('role') or ''}".split():
         words = {w.lower() for w in _NAME.findall(name)}
-        if not words & WRAPPER_NAMES:
-            found |= words & BOILERPLATE_NAMES
+        if not words & LAYOUT_NAMES:
+            found |= (words - {"header"} if words & TEXT_NAMES else words) & BOILERPLATE_NAMES
     return found
 
 
@@ -77,6 +88,7 @@ class BlockReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open = [_Element("", 0, False, False, False, False)]
+        self.open_tags: Counter[str] = Counter()
         self.elements = 0
         self.parts: list[str] = []
         self.links = self.link_chars = 0
@@ -86,16 +98,21 @@ class BlockReader(HTMLParser):
         if words:
             around = [e.number for e in self.open[-8:] if e.tag not in INLINE]
             here = self.open[-1]
-            self.blocks.append(Block(" ".join(words), len(words), self.link_chars, here.boilerplate,
-                                     here.doubtful, here.main, (around[-1] if around else 0, around[-2] if len(around) > 1 else 0)))
+            self.blocks.append(Block(
+                " ".join(words), len(words), self.link_chars, here.boilerplate, here.doubtful, here.main,
+                self.open_tags["h1"] > 0, (around[-1] if around else 0, around[-2] if len(around) > 1 else 0)))
         self.parts, self.link_chars = [], 0
 
     def close_up_to(self, tags: tuple[str, ...], within: frozenset = frozenset()) -> None:
         """Close the innermost open element of ``tags`` and all inside it, unless ``within`` is
         reached first."""
+        if not any(self.open_tags[tag] for tag in tags):
+            return
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                self.links -= sum(e.tag == "a" for e in self.open[i:])
+                closed = Counter(e.tag for e in self.open[i:])
+                self.links -= closed["a"]
+                self.open_tags -= closed
                 del self.open[i:]
                 return
             if self.open[i].tag in within:
@@ -105,7 +122,9 @@ class BlockReader(HTMLParser):
         if tag == "br":
             self.parts.append(" ")
             return
-        if tag not in INLINE:
+        if tag not in HEAD_PARTS:
+            self.close_up_to(("head",), frozenset(("noscript", "template", "title")))
+        if tag not in INLINE and not self.open[-1].hidden:
             self.end_block()
             self.close_up_to(("p",), frozenset(("td", "th", "table", "li", "div", "article", "section")))
             if tag == "li":
@@ -127,19 +146,36 @@ class BlockReader(HTMLParser):
             # An article's own header holds its title, and a heading is named after its topic.
             doubtful = bool(named & DOUBTFUL_NAMES) and tag not in HEADINGS
             named = named - DOUBTFUL_NAMES - {"header"}
+        self.open_tags[tag] += 1
+        # A page has one <main>; a name around it speaks of the page's layout.
+        around = outer.boilerplate and tag != "main"
         self.open.append(_Element(
             tag, self.elements, outer.hidden or tag in HIDDEN or "hidden" in attributes or "display:none" in style,
-            outer.boilerplate or tag in BOILERPLATE or page_header or bool(named),
+            around or tag in BOILERPLATE or page_header or bool(named),
             outer.doubtful or doubtful, outer.main or tag in MAIN))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes nothing but void elements
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
+        if tag not in INLINE and not self.open[-1].hidden:
             self.end_block()
         self.close_up_to((tag,))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i, report)  # "<![" starts a comment in HTML, whatever follows
+
+    def read(self, html: str) -> None:
+        """Read a whole page. One that breaks off inside a tag or comment ends before it."""
+        last = html.rfind("<")
+        if _UNFINISHED.match(html, last):
+            html = html[:last]
+        self.feed(html)
+        if self.rawdata.startswith("<!"):
+            self.rawdata = ""
+        self.close()
+        self.end_block()
+
     def handle_data(self, data: str) -> None:
         if not self.open[-1].hidden:
             self.parts.append(data)
@@ -191,9 +227,7 @@ def minimum_cut(balance: list[float], edges: list[tuple[int, int, float]]) -> se
 def main_text(html: str | None) -> str:
     """The blocks of the main text, one to a line, with single spaces inside."""
     reader = BlockReader()
-    reader.feed(html or "")
-    reader.close()
-    reader.end_block()
+    reader.read(html or "")
     blocks = reader.blocks
     linked = [b.link_chars / len(b.text) for b in blocks]
     # <article> and <main> count for as much as they hold of the page's text: a teaser may be one too.
@@ -208,6 +242,8 @@ def main_text(html: str | None) -> str:
         boilerplate = (0.4 + 2.0 * link * (1 - bonus) + 0.6 * b.doubtful
                        + 12.0 * b.boilerplate + 4.0 * trust * (not b.main))
         balance.append(content - boilerplate)
+    # A headline right before the article belongs to it, unless the article has its own.
+    untitled = not any(b.title and b.main for b in blocks)
     edges, last = [], {}
     for i, b in enumerate(blocks):
         # Menus, sidebars and the like have clear edges, so they don't draw in what is beside them.
@@ -215,6 +251,8 @@ def main_text(html: str | None) -> str:
         if i and kind == (blocks[i - 1].boilerplate, blocks[i - 1].doubtful):
             before = blocks[i - 1].parents
             near = 0.5 if before[0] == b.parents[0] or before[1] == b.parents[1] else 0.1
+            if untitled and blocks[i - 1].title and b.main:
+                near = 5.0
             edges.append((i - 1, i, near))
         place = (b.parents[1], kind)
         if place in last:
