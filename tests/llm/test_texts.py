@@ -150,6 +150,31 @@ def test_mix_reaches_the_targets(spark):
     assert mixing.mix_sources(docs.where("doc_id < 0")).count() == 0
 
 
+def test_small_sources_with_one_long_document_reach_their_target(spark):
+    sizes = {"a": [900, *range(20, 60)], "b": [5, 900, *range(30, 70)], "c": [*range(10, 90)]}
+    docs = spark.createDataFrame([(100 * i + j, "word " * n, None, source) for i, (source, ns) in enumerate(sizes.items())
+                                  for j, n in enumerate(ns)], DOCS)
+    taken = mixing.mix_sources(docs).groupBy("row.source").agg(
+        F.first("target").alias("target"), F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+    assert len(taken) == 3 and all(abs(r.taken - r.target) <= 0.01 * r.target for r in taken)
+
+
+def test_repeated_rows_are_written_as_often_as_the_mix_says(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CHUNK", 7)  # so that equal rows are counted in many blocks
+    rows = [(None, "one two three four five", "en", "a")] * 150 + [(i, "word " * (i % 9), None, "b") for i in range(100)]
+    rows += [(i, "word " * 10, None, "c") for i in range(200, 400)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(5)
+    mixed = mixing.mix_sources(docs)
+    assert mixed.count() == len(rows)
+    expected = {r.id: r.copies for r in mixed.groupBy(F.col("row.doc_id").alias("id")).agg(
+        F.sum("copies").alias("copies")).where("copies > 0").collect()}
+    repeated = mixing.repeat_to_mix(docs)
+    assert repeated.columns == docs.columns
+    assert {r.doc_id: r["count"] for r in repeated.groupBy("doc_id").count().collect()} == expected
+    source = mixed.where("row.source = 'a'").agg(F.first("target"), F.sum(F.col("copies") * 5), F.max("copies")).first()
+    assert abs(source[0] - source[1]) <= 5 and source[2] <= 3
+
+
 def test_chats_of_all_layouts_read_back(spark):
     # Made-up chats whose texts hold the format's own markers.
     marked = "\\### user\n</turn>\n####"
