@@ -8,6 +8,8 @@ already carry that column, or it is taken from the file's own name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,24 +59,26 @@ def read_raw_months(spark: SparkSession, folder: str, service: str, year: int, m
 
 
 def raw_file_inventory(spark: SparkSession, root: str, services) -> DataFrame:
-    """One row per raw file under ``root/{service}/``: service, file name, period and row count.
+    """One row per raw file under ``root/{service}/``: service, file name, period, row count and size.
 
-    Counting touches only Parquet footers; no column data is read.
+    Files are listed by path and size, so one without rows is there with 0 of them. Counting touches
+    only Parquet footers; no column data is read. A service without files has no rows.
     """
     frames = []
     for service in services:
-        files = (spark.read.schema(T.StructType([]))
-                 .option("pathGlobFilter", "*.parquet")
-                 .parquet(f"{root.rstrip('/')}/{service}")
-                 .select(F.col("_metadata.file_name").alias("file_name")))
-        frames.append(files.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-                      .withColumn("service", F.lit(service)))
-    inventory = frames[0]
-    for frame in frames[1:]:
-        inventory = inventory.unionByName(frame)
-    return inventory.select(
+        folder = f"{root.rstrip('/')}/{service}"
+        listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
+                  .select(F.element_at(F.split("path", "/"), -1).alias("listed_name"), F.col("length").alias("bytes")))
+        counted = (spark.read.schema(T.StructType([])).option("pathGlobFilter", "*.parquet").parquet(folder)
+                   .select(F.col("_metadata.file_name").alias("escaped_name"))
+                   .groupBy("escaped_name").agg(F.count(F.lit(1)).alias("rows"))
+                   # A row's file name has spaces and the like escaped, a listed path has not.
+                   .select(F.url_decode(F.replace("escaped_name", F.lit("+"), F.lit("%2B"))).alias("file_name"), "rows"))
+        frames.append(listed.join(counted, F.col("listed_name") == F.col("file_name"), "left")
+                      .select(F.lit(service).alias("service"), F.col("listed_name").alias("file_name"),
+                              F.coalesce("rows", F.lit(0)).alias("rows"), "bytes"))
+    return reduce(DataFrame.unionByName, frames).select(
         "service", "file_name",
         file_year(F.col("file_name")).alias("year"),
         file_month(F.col("file_name")).alias("month"),
-        "rows",
-    )
+        "rows", "bytes")
