@@ -1,7 +1,7 @@
 """Fingerprints of documents that stay close while few words are edited, by order min-hashing.
 
-A text's runs of three words are numbered by occurrence, so that repeats count, and dealt into
-bins. Each bin keeps its two smallest by hash, puts them back in text order and hashes the pair.
+The smallest of a text's runs of three words are numbered by occurrence, so that repeats count, and
+dealt into bins. Each bin keeps its two smallest by hash, puts them back in text order and hashes the pair.
 The share of bins in which two texts agree falls with their edit distance: it notices changed, added
 and repeated words as well as words that trade places.
 """
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 RUN_WORDS = 3
 BINS = 32
-#: The smallest different runs of a text, from which the bins are filled.
-CANDIDATES = 96
+#: The smallest different runs of a text, from which the bins are filled: eight for each bin, so that
+#: in a text with as many runs about one bin in 300 gets fewer than the two it keeps.
+CANDIDATES = 8 * BINS
 SEPARATORS = r"[\x20\x09-\x0D]+"
 EMPTY_BIN = "-" * 8
 
