@@ -83,3 +83,13 @@ def test_bronze_stream_processes_each_file_once(spark, tmp_path):
     back = tables.read_table(spark, str(tmp_path / "bronze"), schemas.bronze_schema(schemas.YELLOW_RAW))
     assert back.count() == 2
     assert {(r.year, r.month) for r in back.collect()} == {("2024", "06")}
+
+
+def test_bronze_stream_keeps_files_open_instead_of_sorting(spark, tmp_path):
+    session = spark.newSession()
+    raw, bronze = str(tmp_path / "raw"), str(tmp_path / "bronze")
+    _land(_trips(spark, "yellow_tripdata_2024-06.parquet", ["2024-06-03 10:00:00"]), raw,
+          "yellow_tripdata_2024-06.parquet", str(tmp_path))
+    start_bronze_stream(session, "yellow", raw, bronze, str(tmp_path / "progress")).awaitTermination()
+    assert int(session.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 0
+    assert session.read.parquet(bronze).count() == 1

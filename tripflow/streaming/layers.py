@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
 from tripflow.operators.bronze import tag_file_period
+from tripflow.session import keep_files_open
 from tripflow.sources.packing import append_once
 from tripflow.streaming.sources import raw_stream, silver_stream
 
@@ -31,6 +32,7 @@ def start_bronze_stream(spark: SparkSession, service: str, raw_folder: str, bron
                         processing_time: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Ingest every new raw file of ``service`` into its Bronze table, by year and month."""
+    keep_files_open(spark)  # a raw file's rows are of one month
     tagged = tag_file_period(raw_stream(spark, raw_folder, service, max_files_per_trigger))
     writer = tagged.writeStream.format("parquet").option("path", bronze_path).partitionBy(*schemas.PERIOD_COLUMNS)
     return _start(writer, checkpoint, available_now, processing_time)
