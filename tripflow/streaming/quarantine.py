@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow import schemas
 from tripflow.functions import file_month, file_year
+from tripflow.session import keep_files_open
 from tripflow.sources import tables
 from tripflow.streaming.sources import silver_stream
 
@@ -49,6 +50,7 @@ def split_late(trips: DataFrame, high_water, lateness_minutes: float) -> DataFra
 def start_quarantine_stream(spark: SparkSession, raw_folders: dict[str, str], silver_path: str,
                             quarantine_path: str, checkpoint: str, lateness_minutes: float,
                             max_files_per_trigger: int | None = 1) -> StreamingQuery:
+    keep_files_open(spark)  # a batch's rows go to one partition
     marks_path = checkpoint.rstrip("/") + "_marks"
     for path, schema in ((marks_path, MARKS_SCHEMA), (silver_path, ON_TIME_SCHEMA),
                          (quarantine_path, QUARANTINE_SCHEMA)):
