@@ -8,7 +8,7 @@ import math
 from tests.builders import raw_frame, ts
 from tripflow.operators.anomalies import fare_anomaly_flags
 from tripflow.operators.forecast import hourly_demand_forecast
-from tripflow.operators.learning import zone_demand_clusters
+from tripflow.operators.learning import spread_evenly, zone_demand_clusters
 from tripflow.plans.silver import silver_from_feeds
 from tripflow import schemas
 
@@ -67,3 +67,10 @@ def test_demand_clusters_separate_morning_and_evening_zones(spark):
     assert len({clusters[z] for z in range(1, 5)}) == 1
     assert len({clusters[z] for z in range(5, 9)}) == 1
     assert clusters[1] != clusters[5]
+
+
+def test_training_rows_in_one_part_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spread_evenly(spark.range(100 * cores).coalesce(1))
+    sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    assert sum(sizes) == 100 * cores and len(sizes) >= cores and min(sizes) >= 0.9 * max(sizes)
