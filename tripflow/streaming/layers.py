@@ -43,6 +43,7 @@ def start_silver_stream(spark: SparkSession, raw_folders: dict[str, str], silver
                         processing_time: str | None = None,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append cleaned trips to Silver, each in its own pickup-date partition however late."""
+    keep_files_open(spark)  # few dates go to one task
     trips = silver_stream(spark, raw_folders, max_files_per_trigger)
     stream = posixpath.basename(checkpoint.rstrip("/"))
 
