@@ -23,7 +23,7 @@ from tripflow import schemas
 from tripflow.feeds import SERVICES
 from tripflow.operators.bronze import tag_file_period
 from tripflow.plans.inputs import raw_feed
-from tripflow.session import Lake
+from tripflow.session import Lake, keep_files_open
 from tripflow.sources import layouts, tables
 from tripflow.sources.tables import SchemaMismatchError
 
@@ -35,6 +35,7 @@ def ingest(spark: SparkSession, raw: DataFrame, path: str, mode: str = "replace"
     """Tag ``raw`` with its file period and store it in the Bronze table at ``path``."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
+    keep_files_open(spark)
     stored = current_layout(spark, path, fmt)
     layout = layout_for(spark, raw, path, fmt, allow_change)
     if allow_change and (stored is None or layout.simpleString() != stored.simpleString()):
