@@ -5,10 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
+
 from tests.builders import raw_frame, ts
 from tripflow.operators.anomalies import fare_anomaly_flags
 from tripflow.operators.forecast import hourly_demand_forecast
-from tripflow.operators.learning import spread_evenly, zone_demand_clusters
+from tripflow.operators.learning import cut_into_bins, fit_trees, merge_alike, spread_evenly, zone_demand_clusters
 from tripflow.plans.silver import silver_from_feeds
 from tripflow import schemas
 
@@ -74,3 +77,28 @@ def test_training_rows_in_one_part_are_spread_over_all_cores(spark):
     rows = spread_evenly(spark.range(100 * cores).coalesce(1))
     sizes = rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
     assert sum(sizes) == 100 * cores and len(sizes) >= cores and min(sizes) >= 0.9 * max(sizes)
+
+
+def test_trips_alike_train_as_one_row(spark):
+    rows = spark.createDataFrame([(1.0, "a", 4.0), (1.0, "a", 8.0), (1.0, "b", 5.0)] * 50, "x double, kind string, y double")
+    assert {tuple(r) for r in merge_alike(rows, ["x", "kind"], "y").collect()} == {(1.0, "a", 6.0, 100.0), (1.0, "b", 5.0, 50.0)}
+    assert sorted(map(tuple, merge_alike(rows, ["x", "y"], "y").collect())) == [(1.0, 4.0, 50.0), (1.0, 5.0, 50.0), (1.0, 8.0, 50.0)]
+
+
+def test_merged_trips_lead_to_the_same_trees(spark):
+    # Made-up labels: they depend on both features and differ between trips that are alike.
+    rows = spark.createDataFrame([(float(i % 13), float(i % 7), (i % 13) ** 2 + 3.7 * (i % 7) + i * i % 11 / 10)
+                                  for i in range(600)], "_f_a double, _f_b double, y double")
+    trees = lambda: GBTRegressor(labelCol="y", predictionCol="p", maxIter=3, maxDepth=3, maxBins=64, seed=7)
+    got = fit_trees(trees(), ["a", "b"], rows).transform(rows)
+    plain = VectorAssembler(inputCols=["_f_a", "_f_b"], outputCol="features").transform(rows)
+    expected = trees().fit(plain).transform(plain)
+    assert all(math.isclose(g.p, e.p, rel_tol=1e-9) for g, e in zip(got.collect(), expected.collect(), strict=True))
+
+
+def test_many_values_are_cut_into_equal_shares(spark):
+    rows = spark.range(6400).selectExpr("double(id * id) AS many", "double(id % 5) AS few")
+    cut = cut_into_bins(rows, ["many", "few"], 64)
+    assert cut.getInputCols() == ["many"]
+    sizes = [r["count"] for r in cut.transform(rows).groupBy("many_bin").count().collect()]
+    assert len(sizes) == 64 and max(sizes) <= 110 and min(sizes) >= 90
